@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedhouse.functions.columns import row_digest_parts, set_fingerprint
+from feedhouse.shipping import ship_by_value
 
 CHECKSUM_SCHEMA = "feed string, dt date, fetch_id bigint, length bigint, sha256 string"
 
@@ -142,6 +143,4 @@ def commit_state(gate: DataFrame, check_state: DataFrame, ds: _dt.date, scope: s
     return latest_state(appended)
 
 
-from feedhouse.shipping import ship_by_value  # noqa: E402
-
 ship_by_value(__name__)
