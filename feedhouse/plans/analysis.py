@@ -11,6 +11,7 @@ from feedhouse.operators import history as H
 from feedhouse.operators import monitor as M
 from feedhouse.operators import overlap as O
 from feedhouse.operators.clean import CLEAN_COLS, DEFAULT_RUN_TS, add_record_hash, lowercase_addresses
+from feedhouse.functions.columns import domain_of
 from feedhouse.plans.common import Pipeline, day_range, latest_day
 from feedhouse.sources.tables import FeedTables
 
@@ -189,3 +190,68 @@ def daily_summary(spark: SparkSession, root: str) -> DataFrame:
 def raw_vs_clean_change(spark: SparkSession, root: str) -> DataFrame:
     p = _p(spark, root)
     return M.raw_vs_clean(p.accepted, p.raw_checksums())
+
+
+def _latest_rows(p: Pipeline) -> DataFrame:
+    """Clean rows of each feed's latest accepted landing."""
+    latest = p.accepted.groupBy("feed").agg(F.max("dt").alias("dt"))
+    return p.clean.join(latest, ["feed", "dt"], "left_semi")
+
+
+def approx_distinct_addresses(spark: SparkSession, root: str) -> DataFrame:
+    from feedhouse.operators.sketches import approx_distinct_addresses as f
+    return f(_p(spark, root).clean)
+
+
+def approx_top_domains(spark: SparkSession, root: str) -> DataFrame:
+    from feedhouse.operators.sketches import approx_top_domains as f
+    return f(_p(spark, root).clean)
+
+
+def approx_feed_similarity(spark: SparkSession, root: str, k: int = 1024) -> DataFrame:
+    from feedhouse.operators.sketches import approx_feed_similarity as f
+    return f(_latest_rows(_p(spark, root)), k)
+
+
+def approx_listing_age_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    from feedhouse.operators.sketches import approx_listing_age_quantiles as f
+    return f(_p(spark, root).clean)
+
+
+def feed_mirror_components(spark: SparkSession, root: str, threshold: float = 0.5) -> DataFrame:
+    """Components of feeds linked by exact Jaccard >= threshold of their latest accepted snapshots."""
+    from feedhouse.operators.graph import connected_components
+    p = _p(spark, root)
+    rows = _latest_rows(p)
+    shared = O.pair_counts(O.feed_sets(rows, []), [])
+    sizes = rows.groupBy("feed").agg(F.count(F.lit(1)).alias("n"))
+    j = (shared.join(sizes.select(F.col("feed").alias("feed_a"), F.col("n").alias("na")), "feed_a")
+         .join(sizes.select(F.col("feed").alias("feed_b"), F.col("n").alias("nb")), "feed_b")
+         .withColumn("j", F.col("shared") / (F.col("na") + F.col("nb") - F.col("shared"))))
+    edges = j.filter(F.col("j") >= threshold).select(F.col("feed_a").alias("a"), F.col("feed_b").alias("b"))
+    cc = connected_components(p.tables.feeds.select(F.col("feed").alias("node")), edges)
+    size = cc.groupBy("component").agg(F.count(F.lit(1)).cast("bigint").alias("size"))
+    return cc.join(size, "component").select(F.col("node").alias("feed"), "component", "size")
+
+
+def address_domain_components(spark: SparkSession, root: str, min_local: int = 6) -> DataFrame:
+    """Campaign clusters: addresses linked by a shared domain or a shared local part of min_local+ characters.
+
+    Instead of linking every pair of addresses that share a domain, each
+    address links to one node for its domain and one for its local part; the
+    components are the same and the edge count stays linear in the addresses.
+    Address nodes sort before domain and local-part nodes, so a component's
+    label is its smallest address.
+    """
+    from feedhouse.functions.columns import local_part_of
+    from feedhouse.operators.graph import connected_components
+    addrs = _p(spark, root).clean.select("address").distinct()
+    node = F.concat(F.lit("0"), F.col("address"))
+    local = local_part_of(F.col("address"))
+    by_domain = addrs.select(node.alias("a"), F.concat(F.lit("1"), domain_of(F.col("address"))).alias("b"))
+    by_local = (addrs.filter(F.length(local) >= min_local)
+                .select(node.alias("a"), F.concat(F.lit("2"), local).alias("b")))
+    cc = connected_components(addrs.select(node.alias("node")), by_domain.unionByName(by_local))
+    size = cc.groupBy("component").agg(F.count(F.lit(1)).cast("bigint").alias("size"))
+    return cc.join(size, "component").select(F.expr("substring(node, 2)").alias("address"),
+                                              F.expr("substring(component, 2)").alias("component"), "size")
