@@ -124,3 +124,13 @@ def change_gate(spark: SparkSession, root: str, ds: _dt.date | None = None) -> D
 def commit_state(spark: SparkSession, root: str, ds: _dt.date | None = None) -> DataFrame:
     gate, state, ds = _day_gate(spark, root, ds)
     return _commit(gate, state, ds)
+
+
+def fetch_feeds_http(spark: SparkSession, root: str) -> DataFrame:
+    """Fetch every configured feed URL over HTTP from the executors (30 s timeout).
+
+    Without network access every row reports the connection error; the
+    result is computed once per action, so write it before reusing it.
+    """
+    from feedhouse.sources.fetch import fetch_feeds
+    return fetch_feeds(FeedTables(spark, root).feeds)
