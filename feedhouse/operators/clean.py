@@ -90,6 +90,16 @@ def parse_source_dates(records: DataFrame, rejected: DataFrame) -> DataFrame:
     return kept.withColumn("source_date", parse_yyyymmdd(F.col("source_date")))
 
 
+def _choice_key() -> F.Column:
+    # Latest source_date first (null last), then smallest type (null last).
+    return F.struct(
+        F.col("source_date").isNull().alias("k1"),
+        F.negate(F.unix_date("source_date")).alias("k2"),
+        F.col("type").isNull().alias("k3"),
+        F.col("type").alias("type"),
+        F.col("source_date").alias("source_date"))
+
+
 def dedup_by_address(parsed: DataFrame) -> DataFrame:
     """One row per (feed, dt, lower-cased address).
 
@@ -100,16 +110,34 @@ def dedup_by_address(parsed: DataFrame) -> DataFrame:
     Output keeps ``fetch_id``, which is constant within a (feed, dt).
     """
     lowered = lowercase_addresses(parsed)
-    key = F.struct(
-        F.col("source_date").isNull().alias("k1"),
-        F.negate(F.unix_date("source_date")).alias("k2"),
-        F.col("type").isNull().alias("k3"),
-        F.col("type").alias("type"),
-        F.col("source_date").alias("source_date"))
-    best = lowered.groupBy("feed", "dt", "fetch_id", "address").agg(F.min(key).alias("m"))
+    best = lowered.groupBy("feed", "dt", "fetch_id", "address").agg(F.min(_choice_key()).alias("m"))
     return best.select("feed", "dt", "fetch_id", "address", "m.type", "m.source_date")
 
 
+def address_groups(records: DataFrame) -> DataFrame:
+    """Every record of every landing folded to one row per (feed, dt, fetch_id, lower-cased address).
+
+    Each row carries the winning (type, source_date) as in
+    :func:`dedup_by_address` and ``bad``, true when a record of the group
+    rejects its landing. Null addresses form their own group, so rejecting
+    records without an address are kept. Rejections and the clean snapshot
+    both come from this one aggregation: the lines are scanned and split once.
+    """
+    rows = records.select(
+        "feed", "dt", "fetch_id", F.lower("address").alias("address"), "type",
+        parse_yyyymmdd(F.col("source_date")).alias("source_date"), bad_record().alias("bad"))
+    agg = rows.groupBy("feed", "dt", "fetch_id", "address").agg(
+        F.min(_choice_key()).alias("m"), F.max("bad").alias("bad"))
+    return agg.select("feed", "dt", "fetch_id", "address", "m.type", "m.source_date", "bad")
+
+
+def clean_from_groups(groups: DataFrame, rejected: DataFrame) -> DataFrame:
+    """dedup_by_address rows from :func:`address_groups`, rejected landings removed."""
+    return (groups.filter(F.col("address").isNotNull())
+            .join(rejected.select("fetch_id"), "fetch_id", "left_anti")
+            .select("feed", "dt", "fetch_id", "address", "type", "source_date"))
+
+
 def add_lineage(clean: DataFrame, feeds: DataFrame, chosen: DataFrame,
                 run_ts: _dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
     """Add source_name (from the feed), ingested_at (run_ts) and dag_run_id (the landing's run)."""
@@ -126,9 +154,9 @@ def add_record_hash(clean: DataFrame) -> DataFrame:
 
 def clean_rows(landed: Landed) -> DataFrame:
     """dedup_by_address rows of every accepted landing (with fetch_id)."""
-    recs = landed.records(distinct=False)
-    rejected = rejected_landings(recs)
-    return dedup_by_address(parse_source_dates(recs, rejected))
+    groups = address_groups(landed.records(distinct=False))
+    rejected = groups.filter("bad").select("feed", "dt", "fetch_id").distinct()
+    return clean_from_groups(groups, rejected)
 
 
 def enrich(clean: DataFrame, landed: Landed, run_ts: _dt.datetime = DEFAULT_RUN_TS) -> DataFrame:

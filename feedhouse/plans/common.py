@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedhouse.operators.change import raw_file_checksums, snapshot_fingerprints
-from feedhouse.operators.clean import (DEFAULT_RUN_TS, Landed, dedup_by_address, enrich,
-                                       parse_source_dates, rejected_landings)
+from feedhouse.operators.clean import (DEFAULT_RUN_TS, Landed, address_groups, clean_from_groups, enrich,
+                                       parse_source_dates)
 from feedhouse.sources.landing import validate_fetches
 from feedhouse.sources.tables import FeedTables
 
@@ -69,9 +69,15 @@ class Pipeline:
     def records(self, distinct: bool = True, layout: str | None = None) -> DataFrame:
         return self.landed.records(distinct=distinct, layout=layout)
 
+    @cached_property
+    def groups(self) -> DataFrame:
+        """All records folded per (feed, dt, fetch_id, address), with the reject flag."""
+        return address_groups(self.landed.records(distinct=False))
+
     @cached_property
     def rejected(self) -> DataFrame:
-        return rejected_landings(self.landed.records(distinct=False))
+        """(feed, dt, fetch_id) of rejected landings."""
+        return self.groups.filter("bad").select("feed", "dt", "fetch_id").distinct()
 
     @cached_property
     def parsed(self) -> DataFrame:
@@ -80,7 +86,7 @@ class Pipeline:
     @cached_property
     def clean(self) -> DataFrame:
         """dedup_by_address rows (feed, dt, fetch_id, address, type, source_date)."""
-        return dedup_by_address(self.parsed)
+        return clean_from_groups(self.groups, self.rejected)
 
     @cached_property
     def published_rows(self) -> DataFrame:
