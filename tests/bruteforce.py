@@ -123,3 +123,89 @@ def raw_checksums(t) -> dict[tuple, tuple[int, str]]:
         data = "\n".join(v for _, v in lines).encode("utf-8")
         out[(land.loc[fid, "feed"], land.loc[fid, "dt"])] = (len(data), hashlib.sha256(data).hexdigest())
     return out
+
+
+class Model:
+    """All landings of a table folder, cleaned row by row in plain Python."""
+
+    def __init__(self, root: str):
+        self.t = load(root)
+        self.verdicts = verdicts(self.t)
+        self.landings = landings(self.t)
+        self.recs = records(self.t)
+        self.bad = rejected_ids(self.recs)
+        clean = dedup(self.recs)
+        self.snap: dict[tuple, dict] = {}
+        self.by_id = {r.fetch_id: r for r in self.landings.itertuples()}
+        for r in self.landings.itertuples():
+            if r.fetch_id not in self.bad:
+                self.snap[(r.feed, r.dt)] = {}
+        for (feed, day, addr), val in clean.items():
+            self.snap[(feed, day)][addr] = val
+        self.feeds = sorted(self.t["feeds"].feed)
+        self.layout = dict(zip(self.t["feeds"].feed, self.t["feeds"].layout))
+
+    def accepted(self, feed):
+        return sorted(d for (f, d) in self.snap if f == feed)
+
+    def clean_rows(self):
+        for (feed, day), rows in self.snap.items():
+            for addr, (typ, sd) in rows.items():
+                yield feed, day, addr, typ, sd
+
+    def as_set(self, feed, day):
+        return frozenset((a, t, d) for a, (t, d) in self.snap[(feed, day)].items())
+
+    def replay(self) -> dict[tuple, str]:
+        out = {}
+        for feed in self.feeds:
+            last = None
+            for day in self.accepted(feed):
+                s = self.as_set(feed, day)
+                out[(feed, day)] = "published" if last is None or s != last else "unchanged"
+                if out[(feed, day)] == "published":
+                    last = s
+        return out
+
+    def diff(self):
+        rows = {}
+        for feed in self.feeds:
+            days = self.accepted(feed)
+            for prev, day in zip(days, days[1:]):
+                old, new = self.snap[(feed, prev)], self.snap[(feed, day)]
+                for a in set(old) | set(new):
+                    if a not in old:
+                        rows[(feed, day, a)] = ("added", prev)
+                    elif a not in new:
+                        rows[(feed, day, a)] = ("removed", prev)
+                    elif old[a] != new[a]:
+                        rows[(feed, day, a)] = ("changed", prev)
+        return rows
+
+
+def domain(addr: str) -> str:
+    return addr.rsplit("@", 1)[-1]
+
+
+def local_part(addr: str):
+    return addr.rsplit("@", 1)[0] if "@" in addr else None
+
+
+def components(nodes, edges):
+    parent = {n: n for n in nodes}
+
+    def find(x):
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+    for a, b in edges:
+        parent.setdefault(a, a)
+        parent.setdefault(b, b)
+        ra, rb = find(a), find(b)
+        if ra != rb:
+            parent[max(ra, rb)] = min(ra, rb)
+    groups: dict = {}
+    for n in nodes:
+        groups.setdefault(find(n), []).append(n)
+    return {n: (min(g), len(g)) for g in groups.values() for n in g}
