@@ -70,7 +70,7 @@ def parse_rejects(records: DataFrame) -> DataFrame:
     Needs records from :func:`feedhouse.sources.csvscan.scan_lines` (with ``value``).
     """
     bad = records.filter(bad_record())
-    return (bad.dropDuplicates(["fetch_id", "line_no"])
+    return (bad.select("feed", "dt", "fetch_id", "line_no", "value", "has_extra").distinct()
             .select("feed", "dt", "fetch_id", "line_no", "value",
                     F.when(F.col("has_extra"), "extra_field").otherwise("bad_date").alias("reason")))
 

@@ -74,10 +74,10 @@ def landing_lines(feed_lines: DataFrame, chosen: DataFrame, distinct: bool = Tru
     back to a shuffle join otherwise. The duplicate removal reuses the join's
     fetch_id partitioning.
     """
-    lines = feed_lines.join(chosen.select("fetch_id"), "fetch_id", "left_semi")
-    if distinct:
-        lines = lines.dropDuplicates(["fetch_id", "line_no"])
-    return lines.select("feed", "dt", "fetch_id", "line_no", "value")
+    lines = (feed_lines.join(chosen.select("fetch_id"), "fetch_id", "left_semi")
+             .select("feed", "dt", "fetch_id", "line_no", "value"))
+    # Rows equal in (fetch_id, line_no) are whole copies, so a plain distinct is exact.
+    return lines.distinct() if distinct else lines
 
 
 def land_raw_lines(fetch_log: DataFrame, feed_lines: DataFrame) -> DataFrame:
@@ -89,8 +89,7 @@ def fetch_responses(fetch_log: DataFrame, feed_lines: DataFrame) -> DataFrame:
     """Every attempt as numbered body lines; one null marker row when it has none."""
     attempts = fetch_log.select("fetch_id", "feed", "dt", F.col("status").cast("int").alias("status"),
                                 "error")
-    lines = (feed_lines.select("fetch_id", "line_no", "value")
-             .dropDuplicates(["fetch_id", "line_no"])
+    lines = (feed_lines.select("fetch_id", "line_no", "value").distinct()
              .join(attempts, "fetch_id"))
     empty = (attempts.join(feed_lines.select("fetch_id"), "fetch_id", "left_anti")
              .withColumn("line_no", F.lit(None).cast("bigint"))

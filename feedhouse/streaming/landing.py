@@ -37,8 +37,7 @@ def stream_land_raw_run(spark: SparkSession, root: str, source: str, out: str, c
                    .filter(F.col("cur").isNull() | (F.struct("fetched_at", "fetch_id") > F.col("cur")))
                    .select(*INDEX_SCHEMA_COLS).cache())
         body = (lines.join(winners.select("fetch_id"), "fetch_id", "left_semi")
-                .dropDuplicates(["fetch_id", "line_no"])
-                .select("fetch_id", "line_no", "value", "feed", "dt"))
+                .select("fetch_id", "line_no", "value", "feed", "dt").distinct())
         (body.repartitionByRange("feed", "dt", "line_no")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("feed", "dt").parquet(landed))

@@ -209,3 +209,23 @@ def components(nodes, edges):
     for n in nodes:
         groups.setdefault(find(n), []).append(n)
     return {n: (min(g), len(g)) for g in groups.values() for n in g}
+
+
+def records_for_ids(t, ids) -> dict[int, list[dict]]:
+    """Scanned records of the given attempts, as if each were landed (keyed by fetch_id)."""
+    feeds = t["feeds"].set_index("feed")
+    lines = t["feed_lines"]
+    lines = lines[lines.fetch_id.isin(ids)].drop_duplicates(["fetch_id", "line_no"]).sort_values(["fetch_id", "line_no"])
+    out: dict[int, list[dict]] = {}
+    for r in lines.itertuples():
+        layout, skip = feeds.loc[r.feed, "layout"], feeds.loc[r.feed, "skip_rows"]
+        v = r.value
+        if v.strip(WS) == "" or (layout == "commented" and v.startswith("#")) or \
+                (layout == "preamble" and r.line_no <= skip):
+            continue
+        f = split_line(v)
+        f = f + [None] * (3 - len(f))
+        out.setdefault(r.fetch_id, []).append(dict(
+            feed=r.feed, dt=r.dt, fetch_id=r.fetch_id, line_no=r.line_no, value=v, address=f[0], type=f[1],
+            source_date=f[2], has_extra=len(f) > 3, layout=layout))
+    return out
