@@ -192,3 +192,42 @@ def raw_vs_clean(accepted: DataFrame, raw: DataFrame) -> DataFrame:
     return (d.filter(F.col("prev_dt").isNotNull())
             .select("feed", "dt", "prev_dt", (F.col("sha256") != F.col("_prev_sha")).alias("raw_changed"),
                     (F.col("fingerprint") != F.col("prev_fingerprint")).alias("clean_changed")))
+
+
+def quarantine_report(rejects: DataFrame) -> DataFrame:
+    """Rejected landings per feed, day and reason, with how many lines broke the format.
+
+    ``rejects`` is the output of :func:`feedhouse.operators.clean.parse_rejects`
+    (one row per distinct offending line). The first offending line is kept as
+    an example for whoever fixes the publisher. The fold is an aggregate that
+    combines partially, so a landing with many bad lines moves one row per task.
+    """
+    agg = rejects.groupBy("feed", "dt", "fetch_id", "reason").agg(
+        F.count(F.lit(1)).alias("lines"), F.min(F.struct("line_no", "value")).alias("first"))
+    return agg.select("feed", "dt", "fetch_id", "reason", F.col("lines").cast("bigint").alias("lines"),
+                      F.col("first.line_no").cast("bigint").alias("first_line_no"),
+                      F.col("first.value").alias("first_value"))
+
+
+def schedule_gaps(feeds: DataFrame, accepted: DataFrame, first_day: _dt.date, last_day: _dt.date) -> DataFrame:
+    """Maximal runs of days in [first_day, last_day] on which a configured feed has no accepted landing.
+
+    Gaps and islands without expanding the calendar: each feed's accepted days
+    are framed by the day before the range and the day after it, and a gap is
+    any step between neighbouring days larger than one. The window holds one
+    row per feed and accepted day, so its partitions grow with the number of
+    days, not with the size of the bodies.
+    """
+    before = first_day - _dt.timedelta(days=1)
+    after = last_day + _dt.timedelta(days=1)
+    configured = feeds.select("feed").distinct()
+    days = (accepted.filter((F.col("dt") >= F.lit(first_day)) & (F.col("dt") <= F.lit(last_day)))
+            .join(configured, "feed", "left_semi").select("feed", "dt"))
+    frame = configured.select("feed", F.explode(F.array(F.lit(before), F.lit(after))).alias("dt"))
+    w = Window.partitionBy("feed").orderBy("dt")
+    steps = days.unionByName(frame).withColumn("prev", F.lag("dt").over(w))
+    gaps = steps.filter(F.datediff("dt", "prev") > 1)
+    start = F.date_add("prev", 1)
+    end = F.date_sub("dt", 1)
+    return gaps.select("feed", start.alias("gap_start"), end.alias("gap_end"),
+                       (F.datediff(end, start) + 1).cast("int").alias("days"))

@@ -187,6 +187,19 @@ def daily_summary(spark: SparkSession, root: str) -> DataFrame:
     return M.daily_summary(calendar, rows, p.clean)
 
 
+def quarantine_report(spark: SparkSession, root: str) -> DataFrame:
+    """Rejected landings per feed, day and reason: which publishers break the format and how often."""
+    from feedhouse.operators.clean import parse_rejects
+    return M.quarantine_report(parse_rejects(_p(spark, root).records(distinct=False)))
+
+
+def feed_schedule_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Runs of consecutive days without an accepted landing per feed, over the fetch log's date range."""
+    p = _p(spark, root)
+    first, last = day_range(p.tables)
+    return M.schedule_gaps(p.tables.feeds, p.accepted, first, last)
+
+
 def raw_vs_clean_change(spark: SparkSession, root: str) -> DataFrame:
     p = _p(spark, root)
     return M.raw_vs_clean(p.accepted, p.raw_checksums())
