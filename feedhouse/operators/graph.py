@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedhouse.session import shared_dir
+
 
 def _sym(edges: DataFrame) -> DataFrame:
     return edges.select(F.col("a").alias("u"), F.col("b").alias("v")).unionByName(
@@ -53,6 +55,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
     ``nodes`` has a column ``node``; ``edges`` has columns ``a`` and ``b`` of
     the same type. Isolated nodes form their own component.
     """
+    shared_dir(edges.sparkSession)
     current = _norm(edges).checkpoint()
     sig = _signature(current)
     for _ in range(max_rounds):

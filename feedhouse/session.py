@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -39,13 +40,18 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by spark.checkpoint.dir.
 
     Jobs write their staging tables, state and stream checkpoints below it so
-    that every executor can reach them and they survive executor loss.
+    that every executor can reach them and they survive executor loss. A
+    local-mode session without the setting gets a folder of its own; on a
+    cluster the setting is required.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    path = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; the jobs need a shared folder")
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; the jobs need a shared folder")
+        # A single-machine session: its own disk is shared by all of its executors.
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="feedhouse-"))
+        path = sc.getCheckpointDir()
     return path.rstrip("/")
 
 
