@@ -23,14 +23,14 @@ def approx_top_domains(clean: DataFrame, min_share: float = 0.01) -> DataFrame:
     """Domains holding at least ``min_share`` of all clean rows, with their share.
 
     One aggregation by domain (combined per task before the shuffle) gives
-    the counts; the total is the sum of those counts.
+    the counts; the total is a scalar subquery summing those counts, which
+    reads the same shuffle output, so the rows are aggregated once and
+    nothing is cached or collected.
     """
-    counts = clean.groupBy(domain_of(F.col("address")).alias("domain")).agg(F.count(F.lit(1)).alias("n")).cache()
-    total = counts.agg(F.sum("n")).first()[0] or 0
-    if total == 0:
-        return counts.select("domain", F.lit(0.0).alias("share")).limit(0)
-    return (counts.withColumn("share", F.col("n") / F.lit(float(total)))
-            .filter(F.col("share") >= min_share).select("domain", "share"))
+    counts = clean.groupBy(domain_of(F.col("address")).alias("domain")).agg(F.count(F.lit(1)).alias("n"))
+    total = counts.agg(F.sum("n")).scalar()
+    share = (F.col("n") / total).cast("double")
+    return counts.select("domain", share.alias("share")).filter(F.col("share") >= min_share)
 
 
 def bottom_k_sketches(rows: DataFrame, k: int) -> DataFrame:
