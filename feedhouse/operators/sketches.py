@@ -52,9 +52,10 @@ def approx_feed_similarity(rows: DataFrame, k: int = 1024) -> DataFrame:
     hash, never a pairwise join of addresses). For a pair, the k smallest hashes
     of the union of both sketches are a uniform sample of the union; the share
     of them present in both sketches estimates the Jaccard similarity (exact
-    when the union has at most k addresses).
+    when the union has at most k addresses). The three uses of the sketches
+    share one plan, so its exchanges are reused rather than cached.
     """
-    sk = bottom_k_sketches(rows, k).cache()
+    sk = bottom_k_sketches(rows, k)
     a = sk.select(F.col("feed").alias("feed_a"), "h")
     b = sk.select(F.col("feed").alias("feed_b"), "h")
     pairs = a.join(b, "h").filter(F.col("feed_a") < F.col("feed_b")).select("feed_a", "feed_b").distinct()

@@ -35,6 +35,18 @@ def overwrite_location(rows: DataFrame, path: str, codec: str = "zstd") -> None:
     rows.write.mode("overwrite").option("compression", codec).parquet(path)
 
 
+def write_and_read(rows: DataFrame, path: str) -> DataFrame:
+    """Write rows to a location of their own and read them back with the same schema.
+
+    For small decision tables, such as a change gate, that later steps must
+    see exactly as they were decided: a re-read never re-runs the plan, so a
+    lost executor or an evicted cache block cannot change the decision after
+    the stored state has moved on.
+    """
+    rows.write.mode("overwrite").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def read_day(spark: SparkSession, path: str, ds) -> DataFrame:
     """Rows of one logical day; the filter on the partition column prunes other days."""
     return read_snapshots(spark, path).filter(F.col("dt") == F.lit(ds))
