@@ -174,3 +174,21 @@ def blocklist_export(clean: DataFrame, accepted: DataFrame, as_of: _dt.date) ->
            .agg(F.array_sort(F.collect_set("feed")).alias("feeds"), F.min(key).alias("m")))
     return agg.select("address", "feeds", F.size("feeds").cast("int").alias("n_feeds"),
                       F.col("m.ty").alias("type"), F.col("m.sd").alias("source_date"))
+
+
+def relistings(clean: DataFrame, accepted: DataFrame) -> DataFrame:
+    """Addresses a feed dropped and listed again later, with the landings they missed.
+
+    Accepted landings are numbered per feed; an address's consecutive
+    listings whose numbers differ by more than one bracket a gap. The window
+    per (feed, address) holds at most one row per landing day.
+    """
+    idx_w = Window.partitionBy("feed").orderBy("dt")
+    idx = accepted.select("feed", "dt").withColumn("idx", F.row_number().over(idx_w))
+    rows = clean.select("feed", "dt", "address").join(idx, ["feed", "dt"])
+    w = Window.partitionBy("feed", "address").orderBy("idx")
+    d = (rows.withColumn("_prev_idx", F.lag("idx").over(w))
+         .withColumn("_prev_dt", F.lag("dt").over(w)))
+    return (d.filter(F.col("idx") - F.col("_prev_idx") > 1)
+            .select("feed", "address", F.col("_prev_dt").alias("last_listed"), F.col("dt").alias("relisted_on"),
+                    (F.col("idx") - F.col("_prev_idx") - 1).cast("int").alias("missed_landings")))

@@ -43,6 +43,12 @@ def address_validity_intervals(spark: SparkSession, root: str) -> DataFrame:
     return H.validity_intervals(p.clean, p.accepted)
 
 
+def address_relistings(spark: SparkSession, root: str) -> DataFrame:
+    """Addresses a feed dropped and listed again on a later accepted landing."""
+    p = _p(spark, root)
+    return H.relistings(p.clean, p.accepted)
+
+
 def address_master_upsert(spark: SparkSession, root: str) -> DataFrame:
     p = _p(spark, root)
     return H.master_table(p.clean, p.accepted)

@@ -109,3 +109,38 @@ def test_quarantine_report_counts_each_line_once(spark, scratch_dir):
         ("f", D, 1, "extra_field", 1, 4, "z@x.example,A,1,4"),
         ("g", D, 2, "extra_field", 1, 2, "bad@x.example,A,20240101,extra"),
     ]
+
+
+def model_relistings(m):
+    out = set()
+    for feed in m.feeds:
+        days = m.accepted(feed)
+        last = {}
+        for i, day in enumerate(days):
+            for addr in m.snap[(feed, day)]:
+                if addr in last and i - last[addr][0] > 1:
+                    out.add((feed, addr, last[addr][1], day, i - last[addr][0] - 1))
+                last[addr] = (i, day)
+    return out
+
+
+def test_relistings_match_model(spark, case):
+    root, m = case
+    got = [(r.feed, r.address, r.last_listed, r.relisted_on, r.missed_landings)
+           for r in analysis.address_relistings(spark, root).collect()]
+    assert len(got) == len(set(got))
+    assert set(got) == model_relistings(m)
+
+
+def test_relistings_skip_days_without_landing(spark, scratch_dir):
+    b = TableBuilder()
+    b.feed("f")
+    days = [D + dt.timedelta(days=i) for i in range(5)]
+    b.attempt("f", days[0], "a@x.example,A,20240101\nb@x.example,A,20240101")
+    b.attempt("f", days[1], "b@x.example,A,20240101")
+    # No attempt on days[2]: a day without a landing is not a missed landing.
+    b.attempt("f", days[3], "a@x.example,A,20240101")
+    b.attempt("f", days[4], "a@x.example,A,20240101\nb@x.example,A,20240101")
+    root = b.write(scratch_dir)
+    got = sorted(tuple(r) for r in analysis.address_relistings(spark, root).collect())
+    assert got == [("f", "a@x.example", days[0], days[3], 1), ("f", "b@x.example", days[1], days[4], 1)]
