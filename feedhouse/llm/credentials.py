@@ -23,6 +23,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, BooleanType, IntegerType, StructField, StructType
 
 from feedhouse.llm.frames import settled, spare
 from feedhouse.shipping import ship_by_value
@@ -43,7 +44,8 @@ KINDS = [*BASE, *TELLTALE]
 # Texts without any of these hold no candidate.
 HINT = r"(?i:password|passwd|secret|token|api_?key)|AKIA|[0-9a-f]{16}|gh[opsur]_|github_pat_|glpat-|xox[abeprs]-|[rs]k_live_|AIza|eyJ|://[^\s:/@]+:[^\s:/@]+@|PRIVATE KEY-----"
 MARK = "[secret]"
-SPAN = "struct<start:int,kind:int,end:int,secret_start:int,secret_end:int,value:binary,varied:boolean>"
+SPAN = StructType([*[StructField(c, IntegerType()) for c in ("start", "kind", "end", "secret_start", "secret_end")],
+                   StructField("value", BinaryType()), StructField("varied", BooleanType())])
 
 
 def spans_of(text: str) -> list[dict]:
@@ -60,7 +62,7 @@ def spans_of(text: str) -> list[dict]:
     return sorted(found, key=lambda s: (s["start"], s["kind"]))
 
 
-@F.arrow_udf(f"array<{SPAN}>")
+@F.arrow_udf(ArrayType(SPAN))
 def candidates(texts: pa.Array) -> pa.Array:
     """The candidates of each text; only texts with a hint are searched in Python."""
     hinted = pc.fill_null(pc.match_substring_regex(texts, HINT), False).to_pylist()

@@ -22,6 +22,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType
 
 from feedhouse.llm.frames import settled, spare
 from feedhouse.llm.wordarrays import _CODES, _LOWER, Words, blocks, runs_hash, text_bytes
@@ -48,7 +49,7 @@ def letter_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return runs_hash(_CODES[data], start, end).view(np.int64), np.searchsorted(start, at)
 
 
-@F.arrow_udf("array<bigint>")
+@F.arrow_udf(ArrayType(LongType()))
 def distinct_words(texts: pa.Array) -> pa.Array:
     out = []
     for part in blocks(pa.record_batch([texts], ["text"]), "text"):

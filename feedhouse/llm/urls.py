@@ -24,6 +24,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType
 
 from feedhouse.llm.wordarrays import text_bytes
 from feedhouse.shipping import ship_by_value
@@ -78,7 +79,7 @@ def runs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return codes[ends], np.concatenate([[0], np.cumsum(n + 1)])
 
 
-@F.arrow_udf("array<int>")
+@F.arrow_udf(ArrayType(IntegerType()))
 def run_codes(texts: pa.Array) -> pa.Array:
     codes, first = runs(texts)
     return pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(codes, pa.int32()))
