@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from feedhouse.session import fresh_dir
+from feedhouse.shipping import ship_by_value
 
 
 def settled(df: DataFrame, name: str) -> DataFrame:
@@ -29,3 +33,29 @@ def spare(df: DataFrame, *names: str) -> list[str]:
         taken.add(name.lower())
         out.append(name)
     return out
+
+
+def cut_points(df: DataFrame, key: str) -> list[int]:
+    """Values of a whole-number key that cut the rows into as many equal parts as shuffles have partitions.
+
+    One number per partition comes to the driver, as when Spark sorts.
+    """
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shares = [i / parts for i in range(1, parts)]
+    found = df.agg(F.percentile_approx(F.col(key).cast("long"), shares, 20 * parts)).first()[0] if shares else []
+    return sorted(set(found or []))
+
+
+def part_of(cuts: list[int]):
+    """A column function key -> number of its part, from 0; keys rise from part to part, null is in the first."""
+    edges = np.array(cuts, np.int64)
+
+    @F.arrow_udf("int")
+    def part(keys: pa.Array) -> pa.Array:
+        known = pa.compute.fill_null(keys, -2**63).to_numpy(zero_copy_only=False)
+        return pa.array(np.searchsorted(edges, known, "right").astype(np.int32))
+
+    return part
+
+
+ship_by_value(__name__)

@@ -116,4 +116,48 @@ class Words:
         return b" ".join(raw[s:e].tobytes() for s, e in zip(self.start[a:b][keep], self.end[a:b][keep], strict=True))
 
 
+class PerWord:
+    """Numbers that follow from each word alone, worked out once for equal words.
+
+    compute: a list of words (bytes) -> one sequence of whole numbers for each. At most
+    `most` words are remembered at a time, so memory stays bounded whatever the texts hold.
+    """
+
+    def __init__(self, compute, most: int = 600_000):
+        self.compute, self.most = compute, most
+        self.forget()
+
+    def forget(self) -> None:
+        self.place: dict[int, int] = {}
+        self.flat, self.first, self.used = np.zeros(1 << 16, np.int32), np.zeros(1 << 16, np.int64), 0
+
+    def _learn(self, hashes: list[int], words: list[bytes]) -> None:
+        for h, numbers in zip(hashes, self.compute(words), strict=True):
+            k, end = len(self.place), self.used + len(numbers)
+            if k + 2 > len(self.first):
+                self.first = np.concatenate([self.first, np.zeros_like(self.first)])
+            while end > len(self.flat):
+                self.flat = np.concatenate([self.flat, np.zeros_like(self.flat)])
+            self.flat[self.used:end] = numbers
+            self.first[k], self.first[k + 1], self.used = self.used, end, end
+            self.place[h] = k
+
+    def __call__(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """The numbers of all words, one after the other, and how many each word has."""
+        if not len(words.start):
+            return np.zeros(0, np.int32), np.zeros(0, np.int64)
+        distinct, at, which = np.unique(words.hashes(), return_index=True, return_inverse=True)
+        if len(self.place) > self.most:
+            self.forget()
+        keys = distinct.tolist()
+        new = [i for i, h in enumerate(keys) if h not in self.place]
+        if new:
+            data, start, end = words.data, words.start[at[new]], words.end[at[new]]
+            self._learn([keys[i] for i in new], [data[a:b].tobytes() for a, b in zip(start, end, strict=True)])
+        known = np.array([self.place[h] for h in keys])[which]
+        begin, count = self.first[known], self.first[known + 1] - self.first[known]
+        ends = np.cumsum(count)
+        return self.flat[np.arange(ends[-1]) + np.repeat(begin - (ends - count), count)], count
+
+
 ship_by_value(__name__)
