@@ -58,4 +58,32 @@ def part_of(cuts: list[int]):
     return part
 
 
+def with_successors(df: DataFrame, key: str, part: str, after: str) -> DataFrame:
+    """Deal rows to partitions in ascending order of a whole-number key, each followed by its successor.
+
+    Column part numbers the partition. The last rows of a partition have after = true: they
+    are the first ones of the next partition (after the last one, of the first) once more.
+    Rows that share a key at a cut are all dealt twice. No key may be null.
+    """
+    cuts = cut_points(df, key)
+    least = df.agg(F.min(key)).first()[0]
+    edges = np.array(cuts, np.int64)
+
+    @F.arrow_udf("array<int>")
+    def places(keys: pa.Array) -> pa.Array:
+        known = keys.to_numpy(zero_copy_only=False)
+        own = np.searchsorted(edges, known, "right")
+        out = [[int(p)] for p in own]
+        for i in np.flatnonzero((known == least) | (np.isin(known, edges))):
+            if known[i] == least:
+                out[i].append(-len(edges) - 1)
+            if own[i] and known[i] == edges[own[i] - 1] and known[i] != least:
+                out[i].append(-int(own[i]))
+        return pa.array(out, pa.list_(pa.int32()))
+
+    dealt = df.withColumn(part, F.explode(places(key)))
+    dealt = dealt.withColumn(after, F.col(part) < 0).withColumn(part, F.when(F.col(part) < 0, -F.col(part) - 1).otherwise(F.col(part)))
+    return dealt.repartitionById(len(cuts) + 1, part).sortWithinPartitions(after, key)
+
+
 ship_by_value(__name__)
