@@ -20,8 +20,8 @@ alike; an empty table gives no rows.
 
 from __future__ import annotations
 
-import heapq
 import os
+from heapq import heappop, heappush
 from math import log
 
 import numpy as np
@@ -48,7 +48,7 @@ class Vocabulary:
         n = sp.get_piece_size()
         harmonic = log(sum(1 / r for r in range(1, n + 1)))
         self.rare = -round(MICRO * (log(n) + harmonic))
-        self.ids, self.bytes, self.text = {}, {}, [b""] * n
+        self.steps, self.bytes, self.text = {}, {}, [b""] * n
         joins = np.zeros((256, 256), bool)
         for i in range(n):
             piece = sp.id_to_piece(i)
@@ -57,13 +57,16 @@ class Vocabulary:
                 self.bytes[self.text[i][0]] = i
             elif not (sp.is_control(i) or sp.is_unknown(i) or sp.is_unused(i)):
                 piece = piece.replace("▁", " ")
-                self.ids[piece] = (i, -round(MICRO * (log(1 - sp.get_score(i)) + harmonic)))
+                self.steps[piece] = (i,), -round(MICRO * (log(1 - sp.get_score(i)) + harmonic))
                 self.text[i] = piece.encode()
                 for a, b in zip(self.text[i], self.text[i][1:]):
                     joins[a, b] = True
         joins[:, 0x80:0xC0] = True  # never cut inside a character
         self.joins = joins.ravel()
-        self.longest = max(map(len, self.ids), default=1)
+        for piece in list(self.steps):
+            for end in range(1, len(piece)):
+                self.steps.setdefault(piece[:end], None)
+            self.steps[piece[0]] = self.steps[piece[0]] or self.as_bytes(piece[0])
         self.size = np.array([len(t) for t in self.text])
         self.begin = np.cumsum(self.size) - self.size
         self.letters = np.frombuffer(b"".join(self.text), np.uint8)
@@ -74,31 +77,36 @@ class Vocabulary:
         ends = np.cumsum(size)
         return self.letters[np.arange(ends[-1] if len(ids) else 0) + np.repeat(self.begin[ids] - (ends - size), size)]
 
-    def edge(self, text: str, start: int, end: int) -> tuple[tuple[int, ...], int] | None:
-        """The ids and score of text[start:end] as one piece, or as the bytes of one character."""
-        found = self.ids.get(text[start:end])
-        if found:
-            return (found[0],), found[1]
-        if end - start == 1:
-            raw = text[start:end].encode()
-            return tuple(self.bytes[b] for b in raw), self.rare * len(raw)
-        return None
+    def as_bytes(self, character: str) -> tuple[tuple[int, ...], int]:
+        raw = character.encode()
+        return tuple(self.bytes[b] for b in raw), self.rare * len(raw)
+
+    def lattice(self, text: str) -> tuple[list[int], list[list[int]]]:
+        """The best score up to each place, and the lengths of the pieces that end there."""
+        size, steps = len(text), self.steps
+        forward, lengths = [0] + [-1 << 62] * size, [[] for _ in range(size + 1)]
+        for start in range(size):
+            so_far, first = forward[start], text[start]
+            if first not in steps:
+                steps[first] = self.as_bytes(first)
+            for end in range(start + 1, size + 1):
+                step = steps.get(text[start:end], 0)
+                if step:
+                    lengths[end].append(end - start)
+                    if so_far + step[1] > forward[end]:
+                        forward[end] = so_far + step[1]
+                elif step == 0:  # no piece begins like this
+                    break
+        return forward, lengths
 
 
 def best_ways(vocabulary: Vocabulary, text: str, n: int) -> list[tuple[int, tuple[int, ...]]]:
     """The n segmentations with the highest score, best first."""
-    size, longest, edge = len(text), vocabulary.longest, vocabulary.edge
-    forward = [0] + [None] * size
-    for start in range(size):
-        so_far = forward[start]
-        for end in range(start + 1, min(size, start + longest) + 1):
-            step = edge(text, start, end)
-            if step and (forward[end] is None or so_far + step[1] > forward[end]):
-                forward[end] = so_far + step[1]
-    ways, visits, order = [], {}, 0
-    queue = [(-forward[size], size, 0, 0, None)]
+    forward, lengths = vocabulary.lattice(text)
+    ways, visits, order, steps = [], {}, 0, vocabulary.steps
+    queue = [(-forward[-1], len(text), 0, 0, None)]
     while queue and len(ways) < n:
-        _, place, _, score, rest = heapq.heappop(queue)
+        _, place, _, score, rest = heappop(queue)
         if not place:
             ids = []
             while rest:
@@ -106,14 +114,14 @@ def best_ways(vocabulary: Vocabulary, text: str, n: int) -> list[tuple[int, tupl
                 rest = rest[1]
             ways.append((score, tuple(ids)))
             continue
-        visits[place] = visits.get(place, 0) + 1
-        if visits[place] > n:  # n better ways to the end lead through here already
+        seen = visits[place] = visits.get(place, 0) + 1
+        if seen > n:  # n better ways to the end lead through here already
             continue
-        for start in range(max(0, place - longest), place):
-            step = edge(text, start, place)
-            if step:
-                order += 1
-                heapq.heappush(queue, (-(forward[start] + score + step[1]), start, order, score + step[1], (step[0], rest)))
+        for length in lengths[place]:
+            start = place - length
+            ids, own = steps[text[start:place]]
+            order += 1
+            heappush(queue, (-(forward[start] + score + own), start, order, score + own, (ids, rest)))
     return ways
 
 
