@@ -15,11 +15,14 @@ def settled(df: DataFrame, name: str) -> DataFrame:
     """The same rows, written below the shared folder and read back.
 
     Later steps then start from files that outlive any executor, plan joins by
-    the files' real size, and don't repeat the work that made the rows.
+    the files' real size, and don't repeat the work that made the rows. What was
+    shuffled to make them isn't needed any more; Spark deletes it once the driver
+    has collected its garbage, so that is asked for.
     """
     spark = df.sparkSession
     path = fresh_dir(spark, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
+    spark.sparkContext._jvm.System.gc()
     return spark.read.schema(df.schema).parquet(path)
 
 

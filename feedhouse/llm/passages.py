@@ -8,11 +8,11 @@ any two places in texts there is a step below PERIOD that takes both to places w
 remainder modulo PERIOD is in COVER. So if only the short runs of words at such places are
 hashed, the anchors, any two equal windows share one. Windows around anchors that occur
 more than once are the only candidates; they are hashed in full and compared with the
-first place where they stand. Anchors and windows in a large share of all documents are
+first document that holds them. Anchors and windows in a large share of all documents are
 counted before they are shuffled, and no pairs are formed.
 
-Defined cases: a null text has no words; null keys come last and count as one document, as
-do rows that repeat a key, so repeated rows don't remove each other; a text with fewer
+Defined cases: a null text has no words; null keys come last; rows that share a key, or
+have none, don't count as earlier than each other, so repeated rows are treated alike; a text with fewer
 than `length` words is kept whole; an empty table gives no rows.
 """
 
@@ -32,6 +32,7 @@ from feedhouse.shipping import ship_by_value
 PERIOD, COVER = 13, (0, 1, 3, 9)
 _COVERED = np.isin(np.arange(PERIOD), COVER)
 RESULT = "struct<n_words:long,n_removed:long,kept_sha256:string,kept:string>"
+STRETCHES = "array<struct<first:int,after:int>>"
 
 
 def runs_at(words: Words, length: int, aligned: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -74,30 +75,40 @@ def anchors_of(length: int):
     return anchors
 
 
-def windows_of(length: int):
-    """A column function (text, repeated anchors) -> the windows that hold one of them, as (window, place)."""
+def stretches_of(length: int):
+    """A column function (text, repeated anchors) -> where the windows start that hold one of them, as (first, after)."""
     short = length - PERIOD + 1
 
-    @F.arrow_udf("array<struct<window:long,place:int>>")
-    def windows(texts: pa.Array, marks: pa.Array) -> pa.Array:
+    @F.arrow_udf(STRETCHES)
+    def stretches(texts: pa.Array, marks: pa.Array) -> pa.Array:
         out, done = [], 0
         for part in blocks(pa.record_batch([texts], ["text"]), "text"):
             words = Words(part.column("text"))
             hashes, place, first = runs_at(words, short, aligned=True)
-            every, at, begin = runs_at(words, length)
-            for i, (own, where, window, starts) in enumerate(zip(split(hashes, first), split(place, first), split(every, begin),
-                                                                 split(at, begin), strict=True)):
+            for i, (own, where, n) in enumerate(zip(split(hashes, first), split(place, first), np.diff(words.first), strict=True)):
                 hit = where[np.isin(own, marks[done + i].values.to_numpy())]
-                near = np.zeros(len(starts) + 1, np.int64)
-                np.add.at(near, np.clip(hit - PERIOD + 1, 0, len(starts)), 1)
-                np.subtract.at(near, np.clip(hit + 1, 0, len(starts)), 1)
-                chosen = np.cumsum(near[:-1]) > 0
-                out.append(pa.StructArray.from_arrays([pa.array(window[chosen]), pa.array(starts[chosen].astype(np.int32))],
-                                                      ["window", "place"]))
+                near = np.zeros(max(0, n - length + 1) + 1, np.int64)
+                np.add.at(near, np.clip(hit - PERIOD + 1, 0, len(near) - 1), 1)
+                np.subtract.at(near, np.clip(hit + 1, 0, len(near) - 1), 1)
+                turns = np.flatnonzero(np.diff(np.concatenate([[0], np.cumsum(near[:-1]) > 0, [0]]).astype(np.int8)))
+                out.append([{"first": a, "after": b} for a, b in turns.reshape(-1, 2).tolist()])
             done += part.num_rows
-        offsets = np.concatenate([[0], np.cumsum([len(o) for o in out])]).astype(np.int32)
-        kind = pa.struct([("window", pa.int64()), ("place", pa.int32())])
-        return pa.ListArray.from_arrays(pa.array(offsets), pa.concat_arrays(out) if out else pa.array([], kind))
+        return pa.array(out, pa.list_(pa.struct([("first", pa.int32()), ("after", pa.int32())])))
+
+    return stretches
+
+
+def windows_of(length: int):
+    """A column function (text, stretches) -> the distinct windows that start in them."""
+    @F.arrow_udf("array<long>")
+    def windows(texts: pa.Array, stretches: pa.Array) -> pa.Array:
+        out, done = [], 0
+        for part in blocks(pa.record_batch([texts], ["text"]), "text"):
+            hashes, _, first = runs_at(Words(part.column("text")), length)
+            for own, parts in zip(split(hashes, first), stretches.slice(done, part.num_rows).to_pylist(), strict=True):
+                out.append(np.unique(np.concatenate([own[:0], *[own[p["first"]:p["after"]] for p in parts]])))
+            done += part.num_rows
+        return pa.array(out, pa.list_(pa.int64()))
 
     return windows
 
@@ -114,23 +125,25 @@ def joined(words: Words, keep: np.ndarray) -> list[memoryview]:
 
 
 def remover(length: int, texts_too: bool):
-    """A column function (text, windows to remove) -> n_words, n_removed, kept_sha256 and, if asked for, the kept text."""
+    """A column function (text, windows that stand in an earlier document) -> n_words, n_removed, kept_sha256 and,
+    if asked for, the kept text. Windows that repeat an earlier place of the text itself go as well."""
     @F.arrow_udf(RESULT)
     def remove(texts: pa.Array, repeated: pa.Array) -> pa.Array:
         total, gone, digest, kept, done = [], [], [], [], 0
         for part in blocks(pa.record_batch([texts], ["text"]), "text"):
             words = Words(part.column("text"))
             covered = np.zeros(len(words.start) + 1, np.int64)
-            lists = repeated.slice(done, part.num_rows)
-            if len(lists.flatten()):
-                hashes, _, first = runs_at(words, length)
-                for i, wanted in enumerate(lists):
+            hashes, _, first = runs_at(words, length)
+            for i, own in enumerate(split(hashes, first)):
+                if len(own):
+                    again = np.ones(len(own), bool)
+                    again[np.unique(own, return_index=True)[1]] = False
+                    wanted = repeated[done + i]
                     if wanted.is_valid and len(wanted.values):
-                        own, place = hashes[first[i]:first[i + 1]], wanted.values.field("place").to_numpy()
-                        inside = place < len(own)
-                        place = place[inside][own[place[inside]] == wanted.values.field("window").to_numpy()[inside]]
-                        np.add.at(covered, words.first[i] + place, 1)
-                        np.subtract.at(covered, words.first[i] + place + length, 1)
+                        again |= np.isin(own, wanted.values.to_numpy())
+                    place = words.first[i] + np.flatnonzero(again)
+                    np.add.at(covered, place, 1)
+                    np.subtract.at(covered, place + length, 1)
             keep = np.cumsum(covered[:-1]) == 0
             total += np.diff(words.first).tolist()
             gone += np.diff(np.concatenate([[0], np.cumsum(~keep)])[words.first]).tolist()
@@ -144,14 +157,12 @@ def remover(length: int, texts_too: bool):
     return remove
 
 
-def _later_windows(candidates: DataFrame, length: int) -> DataFrame:
-    """Per key the windows that start earlier somewhere: rank, windows."""
-    windows = (candidates.select("rank", F.explode(windows_of(length)("text", "anchors")).alias("w"))
-               .select("rank", "w.window", "w.place"))
-    first = (windows.groupBy("window").agg(F.min(F.struct("rank", "place")).alias("first"), F.count("*").alias("n"))
-             .filter("n > 1").drop("n"))
-    later = windows.join(first, "window").filter(F.struct("rank", "place") > F.col("first"))
-    return later.groupBy("rank").agg(F.collect_list(F.struct("window", "place")).alias("windows"))
+def _earlier_elsewhere(candidates: DataFrame, length: int) -> DataFrame:
+    """Per key the windows that stand in a document with a smaller key: rank, windows."""
+    windows = candidates.select("rank", F.explode(windows_of(length)("text", "stretches")).alias("window"))
+    first = windows.groupBy("window").agg(F.min("rank").alias("first"), F.max("rank").alias("last")).filter("first < last")
+    return (windows.join(first.drop("last"), "window").filter("rank > first")
+            .groupBy("rank").agg(F.collect_list("window").alias("windows")))
 
 
 def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", length: int = 20, texts: bool = True) -> DataFrame:
@@ -161,20 +172,33 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", le
     """
     rank: Column = F.coalesce(F.col(key).cast("long"), F.lit(2**63 - 1))
     rows = docs.select(F.col(key).alias("key"), rank.alias("rank"), F.coalesce(F.col(text), F.lit("")).alias("text"))
+    digest = F.unhex(F.md5("text")).alias("digest")
+    # A whole text that stands in an earlier document holds nothing new: its windows need no search.
+    named = settled(rows.select("rank", digest).distinct(), "passages")
+    original = named.groupBy("digest").agg(F.min("rank").alias("first"))
+    later_copies = settled(named.join(original, "digest").filter("rank > first").select("rank", "digest"), "passages")
+
     anchors = rows.select("rank", F.explode(anchors_of(length)("text")).alias("anchor"))
     repeated = anchors.groupBy("anchor").agg(F.count("*").alias("n")).filter("n > 1").select("anchor")
     marks = settled(anchors.join(repeated, "anchor").groupBy("rank").agg(F.collect_set("anchor").alias("anchors")), "passages")
-    candidates = settled(rows.select("rank", "text").join(marks, "rank"), "passages")
-    later = settled(_later_windows(candidates, length), "passages")
+    copied = later_copies.groupBy("rank").agg(F.collect_set("digest").alias("copied"))
+    candidates = settled(rows.select("rank", "text", digest).join(marks.join(copied, "rank", "left"), "rank")
+                         .filter(~F.coalesce(F.array_contains("copied", F.col("digest")), F.lit(False)))
+                         .select("rank", "digest", "text", stretches_of(length)("text", "anchors").alias("stretches"))
+                         .filter(F.size("stretches") > 0), "passages")
+    elsewhere = settled(_earlier_elsewhere(candidates, length), "passages")
     remove = remover(length, texts)
-    digest = F.md5("text").alias("digest")
-    changed = (candidates.select("rank", "text").join(later, "rank")
-               .select(F.col("rank").alias("rank_"), F.md5("text").alias("digest_"), remove("text", "windows").alias("changed"))
-               .dropDuplicates(["rank_", "digest_"]))
-    none = F.array().cast("array<struct<window:long,place:int>>")
-    plain = rows.select("key", "rank", digest, remove("text", none).alias("plain"))
+    changed = (candidates.select("rank", "digest", "text").join(elsewhere, "rank")
+               .select("rank", "digest", remove("text", "windows").alias("changed")).dropDuplicates(["rank", "digest"])
+               .unionByName(later_copies.withColumn("changed", F.lit(None).cast(RESULT)))
+               .select(F.col("rank").alias("rank_"), F.col("digest").alias("digest_"), "changed"))
+    plain = rows.select("key", "rank", digest, remove("text", F.lit(None).cast("array<long>")).alias("plain"))
+    nothing = F.struct(F.col("plain.n_words").alias("n_words"), F.col("plain.n_words").alias("n_removed"),
+                       F.sha2(F.lit(""), 256).alias("kept_sha256"), F.lit("" if texts else None).cast("string").alias("kept"))
+    copied = F.col("rank_").isNotNull() & F.col("changed").isNull() & (F.col("plain.n_words") >= length)
     return (plain.join(changed, (F.col("rank") == F.col("rank_")) & (F.col("digest") == F.col("digest_")), "left")
-            .select(F.col("key").alias(key), F.coalesce("changed", "plain").alias("r")).select(key, "r.*"))
+            .select(F.col("key").alias(key), F.when(copied, nothing).otherwise(F.coalesce("changed", "plain")).alias("r"))
+            .select(key, "r.*"))
 
 
 def repeated_passages(spark, root: str) -> DataFrame:

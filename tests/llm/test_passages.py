@@ -13,14 +13,16 @@ def brute(rows, length):
     first = {}
     for i, w in words.items():
         for s in range(len(w) - length + 1):
-            window, place = tuple(w[s:s + length]), (rank(i), s)
-            first[window] = min(first.get(window, place), place)
+            window = tuple(w[s:s + length])
+            first[window] = min(first.get(window, rank(i)), rank(i))
     out = []
     for i, w in words.items():
-        gone = set()
+        gone, seen = set(), set()
         for s in range(len(w) - length + 1):
-            if first[tuple(w[s:s + length])] < (rank(i), s):
+            window = tuple(w[s:s + length])
+            if first[window] < rank(i) or window in seen:
                 gone |= set(range(s, s + length))
+            seen.add(window)
         kept = " ".join(x for p, x in enumerate(w) if p not in gone)
         out.append((rows[i][0], len(w), len(gone), hashlib.sha256(kept.encode()).hexdigest(), kept))
     return sorted(out, key=str)
