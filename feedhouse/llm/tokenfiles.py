@@ -32,12 +32,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedhouse.llm.frames import cut_points, part_of, settled
-from feedhouse.llm.wordarrays import PerWord, Words, blocks
+from feedhouse.llm.wordarrays import PerWord, Words, blocks, kept_in_worker
 from feedhouse.session import fresh_dir
 from feedhouse.shipping import ship_by_value
 
 MAGIC = b"ids+ef01"
 SAMPLE = 256
+REMEMBERED = 1_500_000  # words whose ids a worker keeps, about 300 MB
 HEAD = "<QQB"  # numbers, bytes of the unary part, low bits
 TAIL = "<QQQqQB8s"  # ids, documents, bytes of the list of ends, least key, null keys, bytes per id, magic
 
@@ -115,11 +116,15 @@ class TokenFile:
 
 def text_encoder(tokenizer: str, end_id: int):
     """A function from texts to ids with end_id after each text, and the number of ids of each text."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    from tokenizers import Tokenizer
+    def learner() -> PerWord:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        from tokenizers import Tokenizer
+
+        model = Tokenizer.from_str(tokenizer)
+        return PerWord(lambda words: [e.ids for e in model.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)],
+                       most=REMEMBERED)
 
-    model = Tokenizer.from_str(tokenizer)
-    per_word = PerWord(lambda words: [e.ids for e in model.encode_batch([w.decode() for w in words], add_special_tokens=False)])
+    per_word = kept_in_worker(f"words_{zlib.crc32(tokenizer.encode()):x}", learner)
 
     def encode(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = Words(texts)

@@ -7,7 +7,9 @@ and hashed on the bytes of a whole Arrow batch, without a Python object per word
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
+from types import ModuleType
 
 import numpy as np
 import pyarrow as pa
@@ -116,6 +118,14 @@ class Words:
         return b" ".join(raw[s:e].tobytes() for s, e in zip(self.start[a:b][keep], self.end[a:b][keep], strict=True))
 
 
+def kept_in_worker(name: str, make):
+    """What make() returns, made once in each Python worker and then shared by all tasks it runs."""
+    store = sys.modules.setdefault("feedhouse_kept", ModuleType("feedhouse_kept"))
+    if not hasattr(store, name):
+        setattr(store, name, make())
+    return getattr(store, name)
+
+
 class PerWord:
     """Numbers that follow from each word alone, worked out once for equal words.
 
