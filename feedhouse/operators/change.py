@@ -69,12 +69,10 @@ def raw_file_checksums(lines: DataFrame) -> DataFrame:
 
     A digest must see the bytes in order, so each body is hashed by one
     task: lines are hash-partitioned by fetch_id, sorted (spilling as needed)
-    and streamed through an incremental hash in Arrow batches. Copies of a
-    landed row are removed first by a distinct that combines on the map side,
-    so however often a line was landed, one copy per task crosses the shuffle
-    into the task that hashes its body.
+    and streamed through an incremental hash in Arrow batches, which skips
+    copies of a landed row.
     """
-    ordered = (lines.select("feed", "dt", "fetch_id", "line_no", "value").distinct()
+    ordered = (lines.select("feed", "dt", "fetch_id", "line_no", "value")
                .repartition("fetch_id").sortWithinPartitions("fetch_id", "line_no"))
     return ordered.mapInPandas(_hash_sorted_bodies, CHECKSUM_SCHEMA)
 

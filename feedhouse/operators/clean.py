@@ -144,7 +144,7 @@ def add_lineage(clean: DataFrame, feeds: DataFrame, chosen: DataFrame,
     names = feeds.select("feed", "source_name")
     runs = chosen.select("fetch_id", F.col("run_id").alias("dag_run_id"))
     return (clean.join(names, "feed", "left").join(runs, "fetch_id", "left")
-            .withColumn("ingested_at", F.lit(run_ts).cast("timestamp_ntz")))
+            .withColumn("ingested_at", F.lit(run_ts.isoformat(sep=" ")).cast("timestamp_ntz")))
 
 
 def add_record_hash(clean: DataFrame) -> DataFrame:
@@ -179,16 +179,18 @@ def filter_active_types(records: DataFrame) -> DataFrame:
 def sort_newest_first(records: DataFrame) -> DataFrame:
     """Active records of preamble landings, date as an integer, newest first.
 
-    Landings with a fourth field or a non-digit date are left out. Null dates
-    sort before all others. The sort is a range exchange plus local sorts.
+    Landings with a fourth field, or with a date that isn't all digits or is too
+    long for a number, are left out. Null dates sort before all others. Records of
+    one date are ordered by feed, day and line, which also lets the sort spread
+    a date that makes up much of the data.
     """
     excluded = (records.filter(F.col("has_extra") |
-                               (F.col("source_date").isNotNull() & ~F.col("source_date").rlike("^[0-9]+$")))
+                               (F.col("source_date").isNotNull() & ~(F.col("source_date").rlike(r"^[0-9]+\z") & F.expr("try_cast(source_date as bigint)").isNotNull())))
                 .select("fetch_id").distinct())
     active = filter_active_types(records).join(excluded, "fetch_id", "left_anti")
     return (active.select("feed", "dt", "line_no", "address", "type",
-                          F.col("source_date").cast("bigint").alias("date"))
-            .orderBy(F.desc_nulls_first("date")))
+                          F.expr("try_cast(source_date as bigint)").alias("date"))
+            .orderBy(F.desc_nulls_first("date"), "feed", "dt", "line_no"))
 
 
 def snapshot_preview(clean: DataFrame, n: int = 5) -> DataFrame:

@@ -12,7 +12,7 @@ from feedhouse.functions.columns import is_blank
 # Header line a preamble feed's layout expects right after its preamble.
 HEADER_LINE = "ADDRESS,TYPE,DATE"
 # A generation stamp comment: '# generated ' and a UTC time, nothing else.
-GENERATED_STAMP = r"^# generated (\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2})Z$"
+GENERATED_STAMP = r"^# generated (\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2})Z\z"
 
 
 def preamble_drift(chosen: DataFrame, lines: DataFrame, feeds: DataFrame) -> DataFrame:

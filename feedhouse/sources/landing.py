@@ -20,8 +20,8 @@ VERDICTS = ("ok", "bad_status", "timeout", "empty_body")
 def attempt_line_stats(feed_lines: DataFrame) -> DataFrame:
     """Per fetch_id: distinct line count and whether any line holds text.
 
-    Aggregates partially on the map side, so only one small row per attempt
-    and task crosses the shuffle whatever the body sizes.
+    Counting distinct lines shuffles a row per line. Where line_count isn't used
+    Spark drops it, and one small row per attempt and task crosses the shuffle.
     """
     return (feed_lines
             .groupBy("fetch_id")
@@ -57,12 +57,12 @@ def choose_landings(verdicts: DataFrame) -> DataFrame:
     """
     best = (verdicts.filter("ok")
             .groupBy("feed", "dt")
-            .agg(F.max(F.struct("fetched_at", "fetch_id", "run_id", "line_count")).alias("m")))
-    return best.select("feed", "dt", "m.fetch_id", "m.fetched_at", "m.run_id", "m.line_count")
+            .agg(F.max(F.struct("fetched_at", "fetch_id", "run_id")).alias("m")))
+    return best.select("feed", "dt", "m.fetch_id", "m.fetched_at", "m.run_id")
 
 
 def landings(fetch_log: DataFrame, feed_lines: DataFrame) -> DataFrame:
-    """(feed, dt, fetch_id, fetched_at, run_id, line_count) of every landing."""
+    """(feed, dt, fetch_id, fetched_at, run_id) of every landing."""
     return choose_landings(validate_fetches(fetch_log, feed_lines))
 
 
@@ -104,7 +104,7 @@ def fetch_and_land(feeds: DataFrame, fetch_log: DataFrame, feed_lines: DataFrame
     day_log = fetch_log.filter(F.col("dt") == F.lit(ds))
     day_lines = feed_lines.filter(F.col("dt") == F.lit(ds))
     verdicts = validate_fetches(day_log, day_lines)
-    chosen = choose_landings(verdicts)
+    chosen = choose_landings(verdicts).join(verdicts.select("fetch_id", "line_count"), "fetch_id")
     latest = (verdicts.groupBy("feed")
               .agg(F.max(F.struct("fetched_at", "fetch_id", "verdict")).alias("m"))
               .select("feed", F.col("m.fetch_id").alias("last_id"), F.col("m.verdict").alias("last_verdict")))

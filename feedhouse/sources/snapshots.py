@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,6 +32,24 @@ def read_snapshots(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(SNAPSHOT_SCHEMA).parquet(path).select(PUBLISHED_COLS)
 
 
+def replace_feeds(rows: DataFrame, path: str, feeds: list[str], ds, codec: str = "zstd",
+                  partition_by: tuple[str, ...] = ("feed", "dt")) -> None:
+    """Replace the day ds of the named feeds below path with rows, also where a feed has none now.
+
+    Spark chooses the folders' names; those of feeds that became empty are looked up in the
+    dataset, because special characters in a feed's name are escaped.
+    """
+    write_partitioned(rows, path, codec, partition_by)
+    present = {r[0] for r in rows.select("feed").distinct().collect()}
+    emptied = [f for f in feeds if f not in present]
+    if emptied:
+        held = (rows.sparkSession.read.schema(SNAPSHOT_SCHEMA).parquet(path)
+                .filter((F.col("dt") == F.lit(ds)) & F.col("feed").isin(emptied))
+                .select(F.col("_metadata.file_path").alias("file")).distinct().collect())
+        for folder in {unquote(r.file).rpartition("/")[0] for r in held}:
+            overwrite_location(rows.limit(0).drop(*partition_by), folder, codec)
+
+
 def overwrite_location(rows: DataFrame, path: str, codec: str = "zstd") -> None:
     """Replace one location whole with ``rows``, even when there are none."""
     rows.write.mode("overwrite").option("compression", codec).parquet(path)

@@ -19,8 +19,11 @@ class FeedTables:
         self.spark = spark
         self.root = root.rstrip("/")
 
+    def path(self, name: str) -> str:
+        return f"{self.root}/{name}.parquet"
+
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.root}/{name}.parquet")
+        return self.spark.read.parquet(self.path(name))
 
     @property
     def feeds(self) -> DataFrame:

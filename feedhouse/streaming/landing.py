@@ -77,9 +77,9 @@ def fetch_failure_windows_run(spark: SparkSession, root: str, source: str, out:
 
 def stream_land_raw(spark: SparkSession, root: str) -> DataFrame:
     base = fresh_dir(spark, "stream_landing")
-    return stream_land_raw_run(spark, root, root, f"{base}/out", f"{base}/checkpoint")
+    return stream_land_raw_run(spark, root, FeedTables(spark, root).path("fetch_log"), f"{base}/out", f"{base}/checkpoint")
 
 
 def fetch_failure_windows(spark: SparkSession, root: str) -> DataFrame:
     base = fresh_dir(spark, "failure_windows")
-    return fetch_failure_windows_run(spark, root, root, f"{base}/out", f"{base}/checkpoint")
+    return fetch_failure_windows_run(spark, root, FeedTables(spark, root).path("fetch_log"), f"{base}/out", f"{base}/checkpoint")

@@ -57,3 +57,8 @@ def test_reading_one_day_prunes_partitions(spark, data_dir, scratch_dir):
     df = daily.read_snapshot_day(spark, f"{data_dir}/sf0.001", ds=D, path=f"{scratch_dir}/snap")
     plan = plan_of(df)
     assert re.search(r"PartitionFilters: \[.*\(dt#\d+ = 2026-01-01\)", plan)
+
+
+def test_cleaning_never_shuffles_by_line(spark, data_dir):
+    plan = plan_of(ingest.dedup_by_address(spark, f"{data_dir}/sf0.001"))
+    assert not re.search(r"hashpartitioning\([^)]*line_no", plan)

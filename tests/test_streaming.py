@@ -103,3 +103,29 @@ def test_stream_landing_matches_batch_in_any_order(spark, stream_case):
     model = {(f, d.to_pydatetime()): (len(g), int((g.verdict != "ok").sum()), int((g.verdict == "timeout").sum()))
              for (f, d), g in v.groupby(["feed", "day"])}
     assert {(r.feed, r.window_start): (r.attempts, r.failures, r.timeouts) for r in win.collect()} == model
+
+
+def test_log_as_folder_and_lines_that_arrive_late(spark, scratch_dir):
+    """Made-up feeds: the lines of the first attempt are landed after the stream has seen it."""
+    import datetime as dt
+
+    from .tables import TableBuilder
+
+    b = TableBuilder()
+    b.feed("f")
+    b.feed("g")
+    b.attempt("f", dt.date(2026, 1, 1), "a@x.example,A,20240101")
+    b.attempt("g", dt.date(2026, 1, 2), "b@x.example,A,20240101")
+    full = b.write(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    lines = spark.read.parquet(f"{full}/feed_lines.parquet")
+    log = spark.read.parquet(f"{full}/fetch_log.parquet")
+    root = f"{scratch_dir}/growing"
+    spark.read.parquet(f"{full}/feeds.parquet").write.parquet(f"{root}/feeds.parquet")
+    lines.filter("feed = 'g'").write.parquet(f"{root}/feed_lines.parquet")
+    log.filter("feed = 'f'").write.parquet(f"{root}/fetch_log.parquet")
+    source, out, ckpt = f"{root}/fetch_log.parquet", f"{scratch_dir}/out", f"{scratch_dir}/ckpt"
+    assert INC.incremental_reply_feed_run(spark, root, source, out, ckpt).count() == 0
+    lines.filter("feed = 'f'").write.mode("append").parquet(f"{root}/feed_lines.parquet")
+    log.filter("feed = 'g'").write.mode("append").parquet(source)
+    got = INC.incremental_reply_feed_run(spark, root, source, out, ckpt)
+    assert {r.address for r in got.collect()} == {"a@x.example", "b@x.example"}
