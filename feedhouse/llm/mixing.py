@@ -85,7 +85,7 @@ def mixed_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", so
     targets = settled(source_targets(sized, "of", "size", weights, limit)
                       .select(F.col("source").alias(of), F.try_divide("target", "source_size").alias(rate)), "mixing")
     return (docs.join(targets, docs[source].eqNullSafe(targets[of]))
-            .withColumn(n, F.explode(F.sequence(F.lit(1), copies(F.col(key), F.coalesce(rate, F.lit(0.0)), seed))))
+            .withColumn(n, F.explode(F.array_repeat(F.lit(1), copies(F.col(key), F.coalesce(rate, F.lit(0.0)), seed))))
             .select(*[docs[c] for c in docs.columns]))
 
 

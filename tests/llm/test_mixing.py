@@ -1,5 +1,7 @@
 """Mixing against a plain-Python reshare, and its defined edge cases."""
 
+from collections import Counter
+
 import pytest
 
 from feedhouse.llm.mixing import mixed_documents, mixture, source_targets
@@ -44,6 +46,15 @@ def test_documents_follow_their_rate(spark):
         assert {first[i].copies for i in source} <= {int(rate), int(rate) + 1}
 
 
+def test_mix_has_each_document_as_often_as_it_is_drawn(spark):
+    rows = [(i, "" if i < 50 else "one two three", "-abc"[(i + 350) // 400]) for i in range(1250)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    drawn = {r.doc_id: r.copies for r in mixture(docs).collect()}
+    emitted = Counter(r.doc_id for r in mixed_documents(docs).collect())
+    assert {drawn[i] for i in range(50)} == {0} and {drawn[i] for i in range(850, 1250)} == {0, 1}
+    assert {k: emitted[k] for k in drawn} == drawn
+
+
 def test_mix_keeps_columns_and_handles_odd_rows(spark):
     schema = "doc_id long, text string, source string, size string, rate string, n int, `of` int"
     rows = [(1, None, None, "s", "r", 1, 2), (2, "", "a", None, None, None, None), (3, "x y", "a", "s", "r", 1, 2),
