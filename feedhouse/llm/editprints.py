@@ -3,8 +3,8 @@
 A randomised edit embedding: a walk over a text repeats each character or steps on, as
 random bits decide that depend on the step and the character but are the same for all
 texts. After an insertion or deletion two walks soon fall into step again, so the edit
-distance of the texts becomes a Hamming distance of what the walks read. Long texts are
-walked in stretches of STRETCH characters, side by side.
+distance of the texts becomes a Hamming distance of what the walks read. A text is walked
+in one go, however long it is, so that walks which have fallen into step stay so.
 
 A walk over n characters takes 2 n steps. Of these, BITS are sampled from each range of
 steps that begins at a power of two, and each gives one bit. So a fingerprint grows with
@@ -33,9 +33,10 @@ from pyspark.sql import functions as F
 from feedhouse.llm.frames import settled, with_successors
 from feedhouse.shipping import ship_by_value
 
-STRETCH, BITS, BAND = 8192, 64, 32
-BLOCK_CHARS = 8 << 20
+PERIOD, BITS, BAND = 16384, 64, 32
+BLOCK_CHARS, FEW = 8 << 20, 64
 _tables: dict[str, np.ndarray] = {}
+_rows: list[bytes] = []
 _ranges: dict[int, list[int]] = {}
 
 
@@ -53,47 +54,65 @@ def samples(k: int) -> list[int]:
 
 
 def random_bits() -> tuple[np.ndarray, np.ndarray]:
-    """Whether to move on after reading a symbol at a step (never past symbol 0, the end), and a bit for each symbol."""
+    """Whether to move on after reading a symbol at a step (never past symbol 0, the end), and a bit for each symbol.
+
+    Both start over after PERIOD steps.
+    """
     if not _tables:
         rng = np.random.default_rng(21)
-        moves = rng.integers(0, 2, (2 * STRETCH, 256), np.int8)
+        moves = rng.integers(0, 2, (PERIOD, 256), np.int8)
         moves[:, 0] = 0
-        _tables["moves"], _tables["bits"] = moves, rng.integers(0, 2, (2 * STRETCH, 256), np.uint64)
+        _tables["moves"], _tables["bits"] = moves, rng.integers(0, 2, (PERIOD, 256), np.uint64)
     return _tables["moves"], _tables["bits"]
 
 
+def places_read(data: bytes, at: int, step: int, reads: list[int]) -> Iterator[int]:
+    """Walk on alone from a place and step; yields the place at each step of reads, which rise."""
+    if not _rows:
+        _rows.extend(row.tobytes() for row in random_bits()[0])
+    for read in reads:
+        while step < read:
+            low = step % PERIOD
+            rows = _rows[low:low + read - step]
+            for row in rows:
+                at += row[data[at]]
+            step += len(rows)
+        yield at
+
+
 def fingerprints(texts: list[str]) -> list[str]:
-    """Length and sampled bits of each text, in hexadecimal digits."""
+    """Length and sampled bits of each text, in hexadecimal digits.
+
+    Texts are walked side by side, and the FEW longest on their own once the others have ended.
+    """
     moves, bit = random_bits()
     size = np.array([len(t) for t in texts], np.int64)
     ranges = [next(k for k in range(99) if range_start(k) >= 2 * n) for n in size.tolist()]
     found = np.zeros((len(texts), max(ranges, default=0)), np.uint64)
     symbols = (np.frombuffer("".join(texts).encode("utf-32-le", "surrogatepass"), np.uint32) % 255 + 1).astype(np.uint8)
+    data = np.insert(symbols, np.cumsum(size), 0)  # an end after each text
+    text = np.argsort(-size, kind="stable")
+    at, steps = (np.cumsum(size) - size + np.arange(len(texts)))[text], 2 * size[text]
 
-    pieces = -(-size // STRETCH)
-    text = np.repeat(np.arange(len(texts)), pieces)
-    number = np.arange(len(text)) - (np.cumsum(pieces) - pieces)[text]
-    length = np.minimum(size[text] - number * STRETCH, STRETCH)
-    from_ = (np.cumsum(size) - size)[text] + number * STRETCH
-    data = np.insert(symbols, from_ + length, 0) if len(text) else symbols  # an end after each stretch
-    order = np.argsort(-length, kind="stable")
-    text, number, length, at = text[order], number[order], length[order], (from_ + np.arange(len(text)))[order]
-
-    reads: dict[int, list[tuple[int, int, int]]] = {}
+    reads: dict[int, list[tuple[int, int]]] = {}
     for k in range(found.shape[1]):
         for i, step in enumerate(samples(k)):
-            reads.setdefault(step % (2 * STRETCH), []).append((step // (2 * STRETCH), k, i))
-    members = {n: np.flatnonzero(number == n) for n in np.unique(number).tolist()}
-    active = np.searchsorted(-2 * length, -np.arange(2 * STRETCH), "left")  # how many still walk at each step
-    for step in range(2 * int(length[0]) if len(length) else 0):
+            reads.setdefault(step, []).append((k, i))
+    together = int(steps[FEW]) if len(texts) > FEW else 0
+    active = np.searchsorted(-steps, -np.arange(together), "left")  # how many still walk at each step
+    for step in range(together):
         here = at[:active[step]]
         seen = data[here]
-        for piece, k, i in reads.get(step, ()):
-            rows = members.get(piece)
-            if rows is not None:
-                rows = rows[:np.searchsorted(rows, len(here))]
-                found[text[rows], k] |= bit[step][seen[rows]] << np.uint64(i)
-        here += moves[step][seen]
+        for k, i in reads.get(step, ()):
+            found[text[:len(here)], k] |= bit[step % PERIOD][seen] << np.uint64(i)
+        here += moves[step % PERIOD][seen]
+
+    symbols, later = data.tobytes(), sorted(step for step in reads if step >= together)
+    for t, place, end in zip(text[:FEW].tolist(), at[:FEW].tolist(), steps[:FEW].tolist()):
+        own = later[:bisect_left(later, end)]
+        for step, place in zip(own, places_read(symbols, place, together, own)):
+            for k, i in reads[step]:
+                found[t, k] |= bit[step % PERIOD, symbols[place]] << np.uint64(i)
     return [f"{n:x}-" + "".join(f"{b:016x}" for b in row[:k]) for n, k, row in zip(size.tolist(), ranges, found.tolist(), strict=True)]
 
 

@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+from statistics import median
 
 from feedhouse.llm.editprints import copies, fingerprinted, fingerprints, likeness
 
@@ -58,3 +59,12 @@ def test_copies_name_the_earliest(spark):
     assert got.items() >= {40: 5, 42: 41}.items()
     assert all(k - 20 == v for k, v in got.items() if k < 40)
     assert len(got) >= 12
+
+
+def test_most_long_texts_stay_alike_after_a_header():
+    rng = random.Random(4)
+    texts = [invented(rng, 100_000) for _ in range(31)]
+    own = fingerprints(texts)
+    for header in (20, 60, 100):
+        changed = fingerprints([invented(rng, header) + t for t in texts])
+        assert median(likeness(a, b) for a, b in zip(own, changed, strict=True)) > 0.8
