@@ -11,12 +11,13 @@ steps that begins at a power of two, and each gives one bit. So a fingerprint gr
 the logarithm of the length, and texts of different length can be compared where both
 have steps. Likeness is 1 for equal texts and near 0 for unrelated ones.
 
-To find near copies, runs of sampled bits name bands. A document is compared with the
-first document of each band it is in, and is a copy of the earliest that is alike.
+To find near copies, runs of sampled bits name bands. A document is compared with those
+before it that share a band, and is a copy of the earliest that is alike.
 
 Defined cases: a null text is empty; an empty text is like another empty text only; null
 keys come last; rows that repeat a key follow each other in the order of their texts'
-hashes; a single document is followed by itself; an empty table gives no rows.
+hashes; a single document is followed by itself; texts of less than 16 characters are
+copies of equal ones only; an empty table gives no rows.
 """
 
 from __future__ import annotations
@@ -29,6 +30,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BooleanType, LongType
 
 from feedhouse.llm.frames import settled, with_successors
 from feedhouse.shipping import ship_by_value
@@ -172,34 +174,66 @@ def fingerprinted(docs: DataFrame, key: str = "doc_id", text: str = "text") -> D
                   "near_edited double, near_next double")
 
 
+@F.arrow_udf(ArrayType(LongType()))
+def bands(values: pa.Array) -> pa.Array:
+    """Names for runs of BAND sampled bits, in all ranges of steps from the fifth last on."""
+    out = []
+    for value in values.to_pylist():
+        size, _, digits = value.partition("-")
+        steps, words = 2 * int(size, 16), [int(digits[i:i + 16], 16) for i in range(0, len(digits), 16)]
+        last = len(words) - 1
+        filled = BITS * last + bisect_left(samples(last), steps) if words else 0
+        bits = sum(word << BITS * k for k, word in enumerate(words))
+        starts = range(BITS * max(0, last - 4), filled - BAND + 1, BAND // 2)
+        out.append([i << BAND | bits >> i & (1 << BAND) - 1 for i in starts])
+    return pa.array(out, pa.list_(pa.int64()))
+
+
+@F.arrow_udf(BooleanType())
+def are_alike(a: pa.Array, b: pa.Array, least: pa.Array) -> pa.Array:
+    return pa.array([likeness(*pair) >= limit for *pair, limit in zip(a.to_pylist(), b.to_pylist(), least.to_pylist(), strict=True)], pa.bool_())
+
+
+def with_copies(prints: DataFrame, key: str = "doc_id", fingerprint: str = "fingerprint", alike: float = 0.8) -> DataFrame:
+    """The fingerprinted documents with copy_of: the smallest key, below their own, found alike; null if there is none.
+
+    Documents are compared if they share a band: first with the band's first document, as
+    this settles large groups of copies, then with every other one before them that could
+    still be the earliest. Equal fingerprints are compared once, and only keys and hashes
+    are dealt by band.
+    """
+    last = F.lit(2**63 - 1)
+    distinct = settled(prints.groupBy(F.col(fingerprint).alias("own")).agg(F.coalesce(F.min(key), last).alias("least"))
+                       .select(F.struct("least", F.xxhash64("own").alias("hash")).alias("id"), "own"), "editprints")
+    placed = settled(distinct.select("id", F.explode(bands("own")).alias("band")), "editprints")
+    firsts = placed.groupBy("band").agg(F.min("id").alias("first"), F.count("*").alias("n")).filter("n > 1").drop("n")
+    shared = settled(placed.join(firsts, "band"), "editprints")
+
+    def earliest(pairs: DataFrame) -> DataFrame:
+        ids = [distinct.select(F.col("id").alias(c), F.col("own").alias(f"{c}_print")) for c in ("id", "other")]
+        return (pairs.distinct().join(ids[0], "id").join(ids[1], "other")
+                .filter(are_alike("id_print", "other_print", F.lit(float(alike))))
+                .groupBy("id").agg(F.min("other").alias("earlier")))
+
+    found = settled(earliest(shared.filter("id > first").select("id", F.col("first").alias("other"))), "editprints")
+    seeking = (shared.join(found, "id", "left").select("id", "band", "first", F.coalesce("earlier", "id").alias("before"))
+               .filter("before > first"))
+    others = shared.filter("id > first").select("band", F.col("id").alias("other"))
+    more = earliest(seeking.join(others, "band").filter("other < before").select("id", "other"))
+    best = found.unionByName(more).groupBy("id").agg(F.min("earlier").alias("earlier"))
+    known = distinct.join(best, "id", "left").select("own", F.coalesce("earlier.least", "id.least").alias("copy"))
+    return (prints.join(known, prints[fingerprint] == known["own"])
+            .select(*[prints[c] for c in prints.columns], F.when(F.coalesce(prints[key], last) > F.col("copy"), F.col("copy")).alias("copy_of")))
+
+
 def copies(prints: DataFrame, key: str = "doc_id", fingerprint: str = "fingerprint", alike: float = 0.8) -> DataFrame:
     """The near copies among fingerprinted documents: key and copy_of, the smallest key found alike."""
-    @F.arrow_udf("array<string>")
-    def bands(values: pa.Array) -> pa.Array:
-        out = []
-        for value in values.to_pylist():
-            size, _, bits = value.partition("-")
-            full = [k for k in range(len(bits) // 16) if range_start(k + 1) <= 2 * int(size, 16)]
-            out.append([f"{k}.{i}.{bits[16 * k + i:16 * k + i + BAND // 4]}" for k in full[-4:] for i in (0, 4, 8)] or [value])
-        return pa.array(out, pa.list_(pa.string()))
-
-    @F.arrow_udf("double")
-    def compared(a: pa.Array, b: pa.Array) -> pa.Array:
-        return pa.array([likeness(x, y) for x, y in zip(a.to_pylist(), b.to_pylist(), strict=True)], pa.float64())
-
-    distinct = prints.groupBy(F.col(fingerprint).alias("own")).agg(F.min(key).alias("least"))
-    placed = distinct.select("own", "least", F.explode(bands("own")).alias("band"))
-    first = placed.groupBy("band").agg(F.min(F.struct("least", "own")).alias("first"))
-    pairs = placed.join(first, "band").filter("least > first.least").select("own", "first").distinct()
-    found = (pairs.filter(compared("own", "first.own") >= alike).groupBy("own").agg(F.min("first.least").alias("earlier")))
-    known = distinct.join(found, "own", "left").select("own", F.coalesce("earlier", "least").alias("copy_of"))
-    return (prints.join(known, prints[fingerprint] == known["own"]).filter(F.col(key) > F.col("copy_of"))
-            .select(F.col(key), "copy_of"))
+    return with_copies(prints, key, fingerprint, alike).filter("copy_of is not null").select(key, "copy_of")
 
 
 def document_fingerprints(spark, root: str) -> DataFrame:
-    """Fingerprint all documents, and compare each with its edited text and with the next document."""
-    return fingerprinted(spark.read.parquet(f"{root}/documents.parquet"))
+    """Fingerprint all documents, compare each with its edited text and the next document, and name what it is a near copy of."""
+    return with_copies(settled(fingerprinted(spark.read.parquet(f"{root}/documents.parquet")), "editprints"))
 
 
 ship_by_value(__name__)

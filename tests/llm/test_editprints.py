@@ -4,7 +4,7 @@ import hashlib
 import random
 from statistics import median
 
-from feedhouse.llm.editprints import copies, fingerprinted, fingerprints, likeness
+from feedhouse.llm.editprints import copies, document_fingerprints, fingerprinted, fingerprints, likeness
 
 
 def invented(rng, n):
@@ -68,3 +68,13 @@ def test_most_long_texts_stay_alike_after_a_header():
     for header in (20, 60, 100):
         changed = fingerprints([invented(rng, header) + t for t in texts])
         assert median(likeness(a, b) for a, b in zip(own, changed, strict=True)) > 0.8
+
+
+def test_copies_are_found_among_texts_that_share_an_opening(spark, scratch_dir):
+    rng = random.Random(6)
+    opening = invented(rng, 5000)
+    texts = [opening + invented(rng, 3000) for _ in range(8)]
+    rows = list(enumerate(texts)) + [(20 + i, t[:7900] + "!" + t[7900:]) for i, t in enumerate(texts)] + [(None, texts[3])]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{scratch_dir}/documents.parquet")
+    got = {r.doc_id: r.copy_of for r in document_fingerprints(spark, scratch_dir).collect()}
+    assert got == {i: None for i in range(8)} | {20 + i: i for i in range(8)} | {None: 3}
