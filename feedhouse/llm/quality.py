@@ -139,12 +139,12 @@ class Classifier:
 
 
 def fit(labelled: DataFrame, text: str = "text", poor: str = "poor", sample: int = 20_000,
-        words: int = 20_000, clear: float = 5.0) -> Classifier:
+        clear: float = 5.0) -> Classifier:
     """Fit on labelled documents; poor is true for those to reject.
 
-    All labelled documents count towards the word evidence: words whose document
-    frequency differs between the classes by `clear` standard deviations, at most
-    `words` of them. The regression sees `sample` documents, chosen by their text's hash.
+    All labelled documents count towards the word evidence: every word whose document
+    frequency differs between the classes by `clear` standard deviations. The regression
+    sees `sample` documents, chosen by their text's hash.
     """
     rows = labelled.filter(F.col(poor).isNotNull()).select(F.col(text).alias("text"), F.col(poor).cast("boolean").alias("poor"))
     sizes = {r["poor"]: r["count"] for r in rows.groupBy("poor").count().collect()}
@@ -155,8 +155,7 @@ def fit(labelled: DataFrame, text: str = "text", poor: str = "poor", sample: int
                .agg(F.count_if("poor").alias("b"), F.count_if(~F.col("poor")).alias("g")).filter(F.col("b") + F.col("g") >= 5))
     both = (F.col("b") + F.col("g")) / F.lit(float(bad + good))
     distance = F.abs(F.col("b") / bad - F.col("g") / good) / F.sqrt(both * (1 - both) * (1 / bad + 1 / good) + 1e-12)
-    chosen = (counted.withColumn("distance", distance).filter(F.col("distance") >= clear)
-              .orderBy(F.desc("distance"), "word").limit(words)
+    chosen = (counted.filter(distance >= clear)
               .select("word", F.log((F.col("b") + 0.5) / (bad + 1) / ((F.col("g") + 0.5) / (good + 1))).alias("odds")).toArrow())
     evidence = WordEvidence(chosen.column("word").to_numpy().astype(np.int64), chosen.column("odds").to_numpy())
     @F.arrow_udf("array<double>")
@@ -170,7 +169,7 @@ def fit(labelled: DataFrame, text: str = "text", poor: str = "poor", sample: int
 
 
 def scorer(model: Classifier):
-    """A column function text -> probability of being poor. The model is small, and travels with the tasks."""
+    """A column function text -> probability of being poor. The model, 12 bytes a word, travels with the tasks."""
     @F.arrow_udf("double")
     def evidence(texts: pa.Array) -> pa.Array:
         return pa.array(model(texts))
