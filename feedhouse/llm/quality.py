@@ -8,8 +8,8 @@ the global rate. How strongly is estimated from how much the rates differ beyond
 so a sparse site keeps the prior while a large one is judged by its record. A document's
 own score is left out of its site's record.
 
-The regression is fitted on at most `sample` labelled documents, each as a few numbers;
-word counts, word choice and site records cover all rows.
+The classifier is fitted on a bounded number of labelled documents (`most` of
+labelled_documents, of which the regression sees `sample`); site records cover all rows.
 
 Defined cases: a null or empty text has no words and is judged by its shape; a null host
 or path is a site of its own; repeated rows are judged alike; without labels of both
@@ -142,7 +142,7 @@ def fit(labelled: DataFrame, text: str = "text", poor: str = "poor", sample: int
         clear: float = 5.0) -> Classifier:
     """Fit on labelled documents; poor is true for those to reject.
 
-    All labelled documents count towards the word evidence: every word whose document
+    All documents given count towards the word evidence: every word whose document
     frequency differs between the classes by `clear` standard deviations. The regression
     sees `sample` documents, chosen by their text's hash.
     """
@@ -218,12 +218,22 @@ def with_posterior(docs: DataFrame, host: str, path: str, evidence: str, out: st
             .withColumn(out, posterior).select(*docs.columns, out))
 
 
-def labelled_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Documents with a label, as text and poor: of low quality, or toxic."""
-    known = labels.filter("quality is not null or toxic is not null").select(
+def labelled_documents(docs: DataFrame, labels: DataFrame, most: int = 40_000) -> DataFrame:
+    """Documents with a label, as text and poor: of low quality, or toxic.
+
+    Of more labels than `most`, about so many are drawn by their document's hash before the
+    join. This bounded table of ids goes to all tasks, so no text is shuffled, and the texts
+    found are written once for all steps of the fit.
+    """
+    known = labels.filter("doc_id is not null and (quality is not null or toxic is not null)")
+    size = known.count()
+    if size > most:
+        known = known.filter(F.pmod(F.xxhash64("doc_id"), F.lit(size)) < most)
+    known = known.select(
         F.col("doc_id").alias("labelled"),
         (F.coalesce(F.col("quality") == 0, F.lit(False)) | F.coalesce(F.col("toxic") == 1, F.lit(False))).alias("is_poor"))
-    return docs.join(known, docs["doc_id"] == known["labelled"]).select(docs["text"].alias("text"), F.col("is_poor").alias("poor"))
+    found = docs.join(F.broadcast(known), docs["doc_id"] == known["labelled"])
+    return settled(found.select(docs["text"].alias("text"), F.col("is_poor").alias("poor")), "quality")
 
 
 def without_poor(docs: DataFrame, model: Classifier, text: str = "text", host: str = "source", path: str = "lang",
