@@ -13,6 +13,12 @@ SNAPSHOT_SCHEMA = ("address string, type string, source_date date, source_name s
                    "ingested_at timestamp_ntz, dag_run_id string, record_hash bigint, feed string, dt date")
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, in whatever file system its path names."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place)
+
+
 def write_partitioned(rows: DataFrame, path: str, codec: str = "zstd",
                       partition_by: tuple[str, ...] = ("feed", "dt")) -> None:
     """Write rows partitioned by ``partition_by``, replacing only the partitions present.
