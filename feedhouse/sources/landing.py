@@ -49,15 +49,15 @@ def validate_fetches(fetch_log: DataFrame, feed_lines: DataFrame) -> DataFrame:
         "run_id")
 
 
-def choose_landings(verdicts: DataFrame) -> DataFrame:
-    """The landing of each (feed, dt): its ok attempt fetched last (ties: larger fetch_id).
+def choose_landings(verdicts: DataFrame, first: bool = False) -> DataFrame:
+    """The landing of each (feed, dt): its ok attempt fetched last (ties: larger fetch_id), or the first one.
 
     A max over a struct aggregates partially before the shuffle, so a day with
     many retries costs one row per task, not one row per attempt.
     """
     best = (verdicts.filter("ok")
             .groupBy("feed", "dt")
-            .agg(F.max(F.struct("fetched_at", "fetch_id", "run_id")).alias("m")))
+            .agg((F.min if first else F.max)(F.struct("fetched_at", "fetch_id", "run_id")).alias("m")))
     return best.select("feed", "dt", "m.fetch_id", "m.fetched_at", "m.run_id")
 
 

@@ -40,20 +40,35 @@ def read_snapshots(spark: SparkSession, path: str) -> DataFrame:
 
 def replace_feeds(rows: DataFrame, path: str, feeds: list[str], ds, codec: str = "zstd",
                   partition_by: tuple[str, ...] = ("feed", "dt")) -> None:
-    """Replace the day ds of the named feeds below path with rows, also where a feed has none now.
-
-    Spark chooses the folders' names; those of feeds that became empty are looked up in the
-    dataset, because special characters in a feed's name are escaped.
-    """
+    """Replace the day ds of the named feeds below path with rows, also where a feed has none now."""
     write_partitioned(rows, path, codec, partition_by)
     present = {r[0] for r in rows.select("feed").distinct().collect()}
-    emptied = [f for f in feeds if f not in present]
+    emptied = [(f, ds) for f in feeds if f not in present]
     if emptied:
-        held = (rows.sparkSession.read.schema(SNAPSHOT_SCHEMA).parquet(path)
-                .filter((F.col("dt") == F.lit(ds)) & F.col("feed").isin(emptied))
-                .select(F.col("_metadata.file_path").alias("file")).distinct().collect())
-        for folder in {unquote(r.file).rpartition("/")[0] for r in held}:
-            overwrite_location(rows.limit(0).drop(*partition_by), folder, codec)
+        empty_days(rows.sparkSession, path, rows.sparkSession.createDataFrame(emptied, "feed string, dt date"), codec)
+
+
+def empty_days(spark: SparkSession, path: str, days: DataFrame, codec: str = "zstd") -> None:
+    """Leave no rows for the given (feed, dt) below path.
+
+    Spark chose the folders' names; they are looked up in the dataset, because special
+    characters in a feed's name are escaped.
+    """
+    if not exists(spark, path):
+        return
+    held = (spark.read.schema(SNAPSHOT_SCHEMA).parquet(path).select("feed", "dt", F.col("_metadata.file_path").alias("file"))
+            .join(days, ["feed", "dt"], "left_semi").select("file").distinct().collect())
+    stored = ", ".join(c for c in SNAPSHOT_SCHEMA.split(", ") if c not in ("feed string", "dt date"))
+    for folder in {unquote(r.file).rpartition("/")[0] for r in held}:
+        overwrite_location(spark.createDataFrame([], stored), folder, codec)
+
+
+def manifest_of(spark: SparkSession, path: str) -> DataFrame:
+    """Every file of a published dataset: feed, dt, uri, length, sha256."""
+    part = lambda name: F.url_decode(F.replace(F.regexp_extract("path", f"{name}=([^/]+)/", 1), F.lit("+"), F.lit("%2B")))
+    return (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+            .select(part("feed").alias("feed"), part("dt").cast("date").alias("dt"), F.col("path").alias("uri"), "length",
+                    F.sha2("content", 256).alias("sha256")))
 
 
 def overwrite_location(rows: DataFrame, path: str, codec: str = "zstd") -> None:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 TABLES = ("feeds", "fetch_log", "feed_lines", "check_state",
-          "publish_requests", "publish_files")
+          "publish_requests", "publish_files", "publish_faults")
 
 
 class FeedTables:
@@ -48,3 +48,7 @@ class FeedTables:
     @property
     def publish_files(self) -> DataFrame:
         return self.table("publish_files")
+
+    @property
+    def publish_faults(self) -> DataFrame:
+        return self.table("publish_faults")

@@ -24,6 +24,8 @@ SCHEMAS = {
                                    ("paths", pa.list_(pa.string()))]),
     "publish_files": pa.schema([("path", pa.string()), ("length", pa.int64()),
                                 ("modified_at", pa.timestamp("us")), ("content", pa.binary())]),
+    "publish_faults": pa.schema([("fault_id", pa.int64()), ("feed", pa.string()), ("dt", pa.date32()), ("accepted", pa.int32()),
+                                 ("error", pa.string()), ("failed_at", pa.timestamp("us"))]),
 }
 
 
