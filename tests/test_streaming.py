@@ -129,3 +129,47 @@ def test_log_as_folder_and_lines_that_arrive_late(spark, scratch_dir):
     log.filter("feed = 'g'").write.mode("append").parquet(source)
     got = INC.incremental_reply_feed_run(spark, root, source, out, ckpt)
     assert {r.address for r in got.collect()} == {"a@x.example", "b@x.example"}
+
+
+STREAMS = {
+    "reply": INC.incremental_reply_feed_run,
+    "active": INC.incremental_active_feed_run,
+    "alerts": INC.new_address_alerts_run,
+    "landing": LND.stream_land_raw_run,
+    "failures": LND.fetch_failure_windows_run,
+}
+
+
+@pytest.fixture(scope="module")
+def pieces(spark):
+    """Made-up feeds whose lines arrive in parts: (tables folder, fetch ids of each arrival, line filter of each arrival)."""
+    import datetime as dt
+
+    from .tables import TableBuilder
+
+    b, day = TableBuilder(), lambda n: dt.date(2026, 1, n)
+    for feed in ("c", "p"):
+        b.feed(feed, *(("preamble", 1) if feed == "p" else ()))
+        for n, rows in ((1, "ab"), (2, "abc"), (3, "ab"), (4, "bd")):
+            b.attempt(feed, day(n), "\n".join(["#"] + [f"{x}@x.example,A,2024010{n if n < 3 else 1}" for x in rows]))
+        b.attempt(feed, day(5), status=None)
+    full = b.write(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    # A body in two parts; a body after its feed's next day, which has come in two parts too; the rest.
+    logged = ["dt = '2026-01-01'", "dt in ('2026-01-02', '2026-01-03')", "dt = '2026-01-04'", "dt = '2026-01-05'"]
+    landed = ["dt = '2026-01-01' and line_no < 3", "dt = '2026-01-03' and line_no < 3",
+              "dt = '2026-01-02' or (dt = '2026-01-03' and line_no >= 3)", "dt = '2026-01-04' or (dt = '2026-01-01' and line_no >= 3)"]
+    return full, logged, landed
+
+
+@pytest.mark.parametrize("name", STREAMS)
+def test_lines_in_parts_give_the_rows_of_one_complete_run(spark, scratch_dir, pieces, name):
+    full, logged, landed = pieces
+    run, root = STREAMS[name], f"{scratch_dir}/growing"
+    want = run(spark, full, f"{full}/fetch_log.parquet", f"{scratch_dir}/whole", f"{scratch_dir}/whole_ckpt").collect()
+    for table in ("feeds", "check_state"):
+        spark.read.parquet(f"{full}/{table}.parquet").write.parquet(f"{root}/{table}.parquet")
+    for log, lines in zip(logged, landed):
+        spark.read.parquet(f"{full}/fetch_log.parquet").filter(log).write.mode("append").parquet(f"{root}/fetch_log.parquet")
+        spark.read.parquet(f"{full}/feed_lines.parquet").filter(lines).write.mode("append").parquet(f"{root}/feed_lines.parquet")
+        got = run(spark, root, f"{root}/fetch_log.parquet", f"{scratch_dir}/out", f"{scratch_dir}/ckpt").collect()
+    assert want and sorted(map(repr, got)) == sorted(map(repr, want))
