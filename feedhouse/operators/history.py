@@ -120,45 +120,6 @@ def _choice_key(*extra):
             F.col("type").isNull(), F.col("type"), *extra]
 
 
-def master_table(clean: DataFrame, accepted: DataFrame) -> DataFrame:
-    """One row per address ever listed, values from its newest rows, upserted in date order.
-
-    ``current`` marks addresses on at least one feed's latest accepted landing.
-    """
-    latest = accepted.groupBy("feed").agg(F.max("dt").alias("dt")).withColumn("_cur", F.lit(True))
-    rows = clean.join(latest, ["feed", "dt"], "left")
-    key = F.struct(F.negate(F.unix_date("dt")).alias("k0"),
-                   *[k.alias(f"k{i + 1}") for i, k in enumerate(_choice_key(F.col("feed")))],
-                   F.col("source_date").alias("sd"), F.col("type").alias("ty"))
-    agg = (rows.groupBy("address")
-           .agg(F.min("dt").alias("first_seen"), F.max("dt").alias("last_seen"),
-                F.countDistinct("feed").alias("n_feeds"), F.min(key).alias("m"),
-                F.max(F.coalesce("_cur", F.lit(False))).alias("current")))
-    return agg.select("address", "first_seen", "last_seen", F.col("n_feeds").cast("bigint").alias("n_feeds"),
-                      F.col("m.ty").alias("type"), F.col("m.sd").alias("source_date"), "current")
-
-
-def upsert_master(master: DataFrame, day_rows: DataFrame) -> DataFrame:
-    """Merge one day's clean rows (feed, dt, address, type, source_date) into a master table.
-
-    The master keeps ``feeds`` (the set of feeds ever listing the address,
-    bounded by the number of configured feeds) so that merging is idempotent:
-    re-applying a day yields the same table.
-    """
-    key = F.struct(F.negate(F.unix_date("dt")).alias("k0"),
-                   *[k.alias(f"k{i + 1}") for i, k in enumerate(_choice_key(F.col("feed")))],
-                   F.col("source_date").alias("sd"), F.col("type").alias("ty"), F.col("dt").alias("d"))
-    day = (day_rows.groupBy("address")
-           .agg(F.min("dt").alias("first_seen"), F.max("dt").alias("last_seen"),
-                F.collect_set("feed").alias("feeds"), F.min(key).alias("m")))
-    both = master.unionByName(day, allowMissingColumns=True)
-    merged = (both.groupBy("address")
-              .agg(F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"),
-                   F.array_sort(F.array_distinct(F.flatten(F.collect_list("feeds")))).alias("feeds"),
-                   F.min("m").alias("m")))
-    return merged
-
-
 def latest_accepted_until(accepted: DataFrame, as_of: _dt.date) -> DataFrame:
     """(feed, dt) of each feed's latest accepted landing on or before ``as_of``."""
     return (accepted.filter(F.col("dt") <= F.lit(as_of))

@@ -12,7 +12,9 @@ from feedhouse.operators import monitor as M
 from feedhouse.operators import overlap as O
 from feedhouse.operators.clean import CLEAN_COLS, DEFAULT_RUN_TS, add_record_hash, lowercase_addresses
 from feedhouse.functions.columns import domain_of
-from feedhouse.plans.common import Pipeline, day_range, latest_day
+from feedhouse.operators.master import MasterTable, master_report
+from feedhouse.plans.common import DayTables, Pipeline, day_range, latest_day, tables_for_day
+from feedhouse.session import fresh_dir
 from feedhouse.sources.tables import FeedTables
 
 
@@ -49,9 +51,20 @@ def address_relistings(spark: SparkSession, root: str) -> DataFrame:
     return H.relistings(p.clean, p.accepted)
 
 
-def address_master_upsert(spark: SparkSession, root: str) -> DataFrame:
+def address_master_upsert(spark: SparkSession, root: str, path: str | None = None, days: int = 3) -> DataFrame:
+    """Bring the master table of all addresses at path up to date and report it.
+
+    A new table is loaded with all days but the last ones, which are then merged one by one,
+    as every later run does with its own. Each merge scans its own day only.
+    """
     p = _p(spark, root)
-    return H.master_table(p.clean, p.accepted)
+    table, (first, last) = MasterTable(spark, path or fresh_dir(spark, "address_master")), day_range(p.tables)
+    begin = max(first, last - _dt.timedelta(days=days - 1))
+    if table.head()[0] == 0:
+        table.upsert(Pipeline(DayTables(spark, root, lambda dt: dt < F.lit(begin))).clean)
+    for n in range((last - begin).days + 1):
+        table.upsert(Pipeline(tables_for_day(spark, root, begin + _dt.timedelta(days=n))).clean)
+    return master_report(table.read(), p.accepted)
 
 
 def blocklist_export(spark: SparkSession, root: str, as_of: _dt.date | None = None) -> DataFrame:

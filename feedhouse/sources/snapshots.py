@@ -48,17 +48,17 @@ def replace_feeds(rows: DataFrame, path: str, feeds: list[str], ds, codec: str =
         empty_days(rows.sparkSession, path, rows.sparkSession.createDataFrame(emptied, "feed string, dt date"), codec)
 
 
-def empty_days(spark: SparkSession, path: str, days: DataFrame, codec: str = "zstd") -> None:
-    """Leave no rows for the given (feed, dt) below path.
+def empty_days(spark: SparkSession, path: str, days: DataFrame, codec: str = "zstd", schema: str = SNAPSHOT_SCHEMA) -> None:
+    """Leave no rows for the given (feed, dt), or other partition columns, of the dataset at path.
 
     Spark chose the folders' names; they are looked up in the dataset, because special
     characters in a feed's name are escaped.
     """
     if not exists(spark, path):
         return
-    held = (spark.read.schema(SNAPSHOT_SCHEMA).parquet(path).select("feed", "dt", F.col("_metadata.file_path").alias("file"))
-            .join(days, ["feed", "dt"], "left_semi").select("file").distinct().collect())
-    stored = ", ".join(c for c in SNAPSHOT_SCHEMA.split(", ") if c not in ("feed string", "dt date"))
+    held = (spark.read.schema(schema).parquet(path).select(*days.columns, F.col("_metadata.file_path").alias("file"))
+            .join(days, days.columns, "left_semi").select("file").distinct().collect())
+    stored = ", ".join(c for c in schema.split(", ") if c.split()[0] not in days.columns)
     for folder in {unquote(r.file).rpartition("/")[0] for r in held}:
         overwrite_location(spark.createDataFrame([], stored), folder, codec)
 
