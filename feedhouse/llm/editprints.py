@@ -12,11 +12,13 @@ the logarithm of the length, and texts of different length can be compared where
 have steps. Likeness is 1 for equal texts and near 0 for unrelated ones.
 
 To find near copies, runs of sampled bits name bands. A document is compared with those
-before it that share a band, and is a copy of the earliest that is alike.
+before it that share a band, and is a copy of the earliest that is alike. Documents of a
+band are compared where they meet, so that only links leave the task, and the documents of
+a crowded band meet in blocks of bounded size.
 
 Defined cases: a null text is empty; an empty text is like another empty text only; null
 keys come last; rows that repeat a key follow each other in the order of their texts'
-hashes; a single document is followed by itself; texts of less than 16 characters are
+hashes; a single document is followed by itself; texts of less than 24 characters are
 copies of equal ones only; an empty table gives no rows.
 """
 
@@ -30,12 +32,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, LongType
+from pyspark.sql.types import ArrayType, BinaryType, LongType
 
 from feedhouse.llm.frames import settled, with_successors
 from feedhouse.shipping import ship_by_value
 
-PERIOD, BITS, BAND = 16384, 64, 32
+PERIOD, BITS, BAND = 16384, 64, 48
+CROWD = 16384  # documents of a band that meet in one block
 BLOCK_CHARS, FEW = 8 << 20, 64
 _tables: dict[str, np.ndarray] = {}
 _rows: list[bytes] = []
@@ -138,6 +141,15 @@ def likeness(a: str, b: str) -> float:
     return max(0.0, 1 - 2 * lost / long)
 
 
+@F.arrow_udf(BinaryType())
+def packed(texts: pa.Array) -> pa.Array:
+    """Compressed texts, as they are exchanged whole."""
+    import zstandard
+
+    pack = zstandard.ZstdCompressor(level=1).compress
+    return pa.array([pack(t.encode()) for t in texts.to_pylist()], pa.binary())
+
+
 def _described(rows: list[tuple], names: list[str]) -> pa.RecordBatch:
     keys, texts = zip(*rows, strict=True)
     edited = [t[:len(t) - len(t) // 2] + after[:len(t) // 2] for t, after in zip(texts, texts[1:])]
@@ -156,27 +168,31 @@ def fingerprinted(docs: DataFrame, key: str = "doc_id", text: str = "text") -> D
     last = 2**63 - 1
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        import zstandard
+
+        unpack = zstandard.ZstdDecompressor().decompress
         held, size, ended = [], 0, False
         for batch in batches:
             for k, text_, after in zip(batch.column("key"), batch.column("text"), batch.column("after"), strict=True):
                 if ended:
                     continue
                 ended = after.as_py()
-                held.append((None if k.as_py() == last else k.as_py(), text_.as_py()))
+                held.append((None if k.as_py() == last else k.as_py(), unpack(text_.as_py()).decode()))
                 size += len(held[-1][1])
                 if len(held) > 1 and (ended or size >= BLOCK_CHARS):
                     yield _described(held, names)
                     held, size = held[-1:], len(held[-1][1])
 
-    rows = docs.select(F.coalesce(F.col(key).cast("long"), F.lit(last)).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    return with_successors(rows, "key", "part", "after").select("key", "text", "after").mapInArrow(
+    whole = F.coalesce(F.col(text), F.lit(""))
+    rows = docs.select(F.coalesce(F.col(key).cast("long"), F.lit(last)).alias("key"), packed(whole).alias("text"), F.xxhash64(whole).alias("hash"))
+    return with_successors(rows, "key", "part", "after", "hash").select("key", "text", "after").mapInArrow(
         describe, f"`{key}` long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, "
                   "near_edited double, near_next double")
 
 
 @F.arrow_udf(ArrayType(LongType()))
 def bands(values: pa.Array) -> pa.Array:
-    """Names for runs of BAND sampled bits, in all ranges of steps from the fifth last on."""
+    """Names for runs of BAND sampled bits, in about the last five ranges of steps."""
     out = []
     for value in values.to_pylist():
         size, _, digits = value.partition("-")
@@ -184,44 +200,88 @@ def bands(values: pa.Array) -> pa.Array:
         last = len(words) - 1
         filled = BITS * last + bisect_left(samples(last), steps) if words else 0
         bits = sum(word << BITS * k for k, word in enumerate(words))
-        starts = range(BITS * max(0, last - 4), filled - BAND + 1, BAND // 2)
+        starts = range(-(-BITS * max(0, last - 4) // BAND) * BAND, filled - BAND + 1, BAND)
         out.append([i << BAND | bits >> i & (1 << BAND) - 1 for i in starts])
     return pa.array(out, pa.list_(pa.int64()))
 
 
-@F.arrow_udf(BooleanType())
-def are_alike(a: pa.Array, b: pa.Array, least: pa.Array) -> pa.Array:
-    return pa.array([likeness(*pair) >= limit for *pair, limit in zip(a.to_pylist(), b.to_pylist(), least.to_pylist(), strict=True)], pa.bool_())
+class Prints:
+    """Fingerprints side by side, to compare one with many."""
+
+    def __init__(self, values: list[str]):
+        sizes, digits = zip(*(v.split("-") for v in values), strict=True)
+        n = max(len(d) for d in digits) // 16
+        self.steps = np.array([2 * int(s, 16) for s in sizes])
+        self.words = np.frombuffer(bytes.fromhex("".join(d.ljust(16 * n, "0") for d in digits)), ">u8").reshape(-1, n).astype(np.uint64)
+        self.filled = np.stack([np.searchsorted(samples(k), self.steps) for k in range(n)], axis=1)
+        self.low, self.high = (np.array([range_start(k + i) for k in range(n)]) for i in (0, 1))
+        self.first_bits = np.array([(1 << i) - 1 for i in range(BITS + 1)], np.uint64)
+
+    def likeness(self, one: int, many: np.ndarray) -> np.ndarray:
+        """The likeness of one text to many others, as the function of this name gives it for two."""
+        both, either = np.minimum(self.filled[one], self.filled[many]), np.maximum(self.filled[one], self.filled[many])
+        differ = np.bitwise_count((self.words[one] ^ self.words[many]) & self.first_bits[both])
+        long = np.maximum(self.steps[one], self.steps[many])
+        span = np.maximum(np.minimum(self.high, long[:, None]) - self.low, 0)
+        share = np.where(either > 0, (differ + 0.5 * (either - both)) / np.maximum(either, 1), 0.5)
+        return np.maximum(0, 1 - 2 * (span * share).sum(axis=1) / long)
+
+
+def links(values: list[str], block: np.ndarray, alike: float) -> Iterator[tuple[int, int]]:
+    """Pairs (later, earliest before it that is alike). Texts of different blocks are compared, or all if there is one block."""
+    prints, seeking, single = Prints(values), np.arange(len(values)), len(np.unique(block)) == 1
+    for i in range(len(values) - 1):
+        seeking = seeking[seeking > i]
+        if not len(seeking):
+            return
+        met = seeking if single else seeking[block[seeking] != block[i]]
+        found = met[prints.likeness(i, met) >= alike]
+        yield from ((later, i) for later in found.tolist())
+        if len(found):
+            seeking = np.setdiff1d(seeking, found, assume_unique=True)
+
+
+def linked(alike: float):
+    """A function for mapInArrow: links among rows (band, meeting, block, least, hash, own) that come in this order by meeting."""
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def found(rows: list[tuple]) -> pa.RecordBatch:
+            pairs = list(links([r[5] for r in rows], np.array([r[2] for r in rows]), alike)) if len(rows) > 1 else []
+            columns = [[rows[pair[side]][c] for pair in pairs] for side in (0, 1) for c in (3, 4)]
+            return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["least", "hash", "earlier_least", "earlier_hash"])
+
+        held: list[tuple] = []
+        for batch in batches:
+            for row in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                if held and row[:2] != held[0][:2]:
+                    yield found(held)
+                    held = []
+                held.append(row)
+        yield found(held)
+
+    return link
 
 
 def with_copies(prints: DataFrame, key: str = "doc_id", fingerprint: str = "fingerprint", alike: float = 0.8) -> DataFrame:
     """The fingerprinted documents with copy_of: the smallest key, below their own, found alike; null if there is none.
 
-    Documents are compared if they share a band: first with the band's first document, as
-    this settles large groups of copies, then with every other one before them that could
-    still be the earliest. Equal fingerprints are compared once, and only keys and hashes
-    are dealt by band.
+    Equal fingerprints are compared once. The documents of a band are dealt into blocks of
+    about CROWD, and each two blocks meet in a task, so that every two documents do.
     """
     last = F.lit(2**63 - 1)
     distinct = settled(prints.groupBy(F.col(fingerprint).alias("own")).agg(F.coalesce(F.min(key), last).alias("least"))
-                       .select(F.struct("least", F.xxhash64("own").alias("hash")).alias("id"), "own"), "editprints")
-    placed = settled(distinct.select("id", F.explode(bands("own")).alias("band")), "editprints")
-    firsts = placed.groupBy("band").agg(F.min("id").alias("first"), F.count("*").alias("n")).filter("n > 1").drop("n")
-    shared = settled(placed.join(firsts, "band"), "editprints")
-
-    def earliest(pairs: DataFrame) -> DataFrame:
-        ids = [distinct.select(F.col("id").alias(c), F.col("own").alias(f"{c}_print")) for c in ("id", "other")]
-        return (pairs.distinct().join(ids[0], "id").join(ids[1], "other")
-                .filter(are_alike("id_print", "other_print", F.lit(float(alike))))
-                .groupBy("id").agg(F.min("other").alias("earlier")))
-
-    found = settled(earliest(shared.filter("id > first").select("id", F.col("first").alias("other"))), "editprints")
-    seeking = (shared.join(found, "id", "left").select("id", "band", "first", F.coalesce("earlier", "id").alias("before"))
-               .filter("before > first"))
-    others = shared.filter("id > first").select("band", F.col("id").alias("other"))
-    more = earliest(seeking.join(others, "band").filter("other < before").select("id", "other"))
-    best = found.unionByName(more).groupBy("id").agg(F.min("earlier").alias("earlier"))
-    known = distinct.join(best, "id", "left").select("own", F.coalesce("earlier.least", "id.least").alias("copy"))
+                       .select("least", F.xxhash64("own").alias("hash"), "own"), "editprints")
+    placed = settled(distinct.select("least", "hash", F.explode(bands("own")).alias("band")), "editprints")
+    shared = placed.groupBy("band").agg(F.count("*").alias("n")).filter("n > 1")
+    blocks = F.ceil(F.col("n") / CROWD).cast("int")
+    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    meeting = (placed.join(shared, "band").join(distinct, ["least", "hash"]).withColumn("blocks", blocks)
+               .withColumn("block", F.pmod("hash", "blocks").cast("int")).withColumn("other", other)
+               .select("band", (F.least("block", "other") * F.col("blocks").cast("long") + F.greatest("block", "other")).alias("meeting"),
+                       "block", "least", "hash", "own"))
+    pairs = (meeting.repartition("band", "meeting").sortWithinPartitions("band", "meeting", "least", "hash")
+             .mapInArrow(linked(float(alike)), "least long, hash long, earlier_least long, earlier_hash long"))
+    earliest = pairs.groupBy("least", "hash").agg(F.min(F.struct("earlier_least", "earlier_hash"))["earlier_least"].alias("earlier"))
+    known = distinct.join(earliest, ["least", "hash"], "left").select("own", F.coalesce("earlier", "least").alias("copy"))
     return (prints.join(known, prints[fingerprint] == known["own"])
             .select(*[prints[c] for c in prints.columns], F.when(F.coalesce(prints[key], last) > F.col("copy"), F.col("copy")).alias("copy_of")))
 

@@ -61,12 +61,13 @@ def part_of(cuts: list[int]):
     return part
 
 
-def with_successors(df: DataFrame, key: str, part: str, after: str) -> DataFrame:
+def with_successors(df: DataFrame, key: str, part: str, after: str, *ties: str) -> DataFrame:
     """Deal rows to partitions in ascending order of a whole-number key, each followed by its successor.
 
     Column part numbers the partition. The last rows of a partition have after = true: they
     are the first ones of the next partition (after the last one, of the first) once more.
-    Rows that share a key at a cut are all dealt twice. No key may be null.
+    Rows that share a key at a cut are all dealt twice; the columns of ties put rows of one
+    key in order. No key may be null.
     """
     cuts = cut_points(df, key)
     least = df.agg(F.min(key)).first()[0]
@@ -86,7 +87,7 @@ def with_successors(df: DataFrame, key: str, part: str, after: str) -> DataFrame
 
     dealt = df.withColumn(part, F.explode(places(key)))
     dealt = dealt.withColumn(after, F.col(part) < 0).withColumn(part, F.when(F.col(part) < 0, -F.col(part) - 1).otherwise(F.col(part)))
-    return dealt.repartitionById(len(cuts) + 1, part).sortWithinPartitions(after, key)
+    return dealt.repartitionById(len(cuts) + 1, part).sortWithinPartitions(after, key, *ties)
 
 
 ship_by_value(__name__)

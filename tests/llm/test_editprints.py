@@ -1,10 +1,15 @@
 """Edit fingerprints: likeness follows the edits, whatever stands beside a text; rows follow their definition."""
 
 import hashlib
+import os
 import random
 from statistics import median
 
-from feedhouse.llm.editprints import copies, document_fingerprints, fingerprinted, fingerprints, likeness
+import numpy as np
+import pytest
+
+from feedhouse.llm import editprints
+from feedhouse.llm.editprints import Prints, copies, document_fingerprints, fingerprinted, fingerprints, likeness
 
 
 def invented(rng, n):
@@ -78,3 +83,46 @@ def test_copies_are_found_among_texts_that_share_an_opening(spark, scratch_dir):
     spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{scratch_dir}/documents.parquet")
     got = {r.doc_id: r.copy_of for r in document_fingerprints(spark, scratch_dir).collect()}
     assert got == {i: None for i in range(8)} | {20 + i: i for i in range(8)} | {None: 3}
+
+
+def test_one_compared_with_many_equals_pairs():
+    rng = random.Random(8)
+    texts = [invented(rng, rng.choice([1, 30, 33, 500, 3000, 9000])) for _ in range(30)]
+    own = fingerprints(texts + [t[:len(t) // 2] + "!" + t[len(t) // 2:] for t in texts])
+    side_by_side = Prints(own)
+    for i in range(0, len(own), 7):
+        others = np.array([j for j in range(len(own)) if own[j] != own[i]])
+        assert np.allclose(side_by_side.likeness(i, others), [likeness(own[i], own[j]) for j in others])
+
+
+@pytest.mark.parametrize("crowd", [3, 16384])
+def test_crowded_bands_give_the_same_copies(spark, monkeypatch, crowd):
+    monkeypatch.setattr(editprints, "CROWD", crowd)
+    rng = random.Random(9)
+    opening = invented(rng, 4000)
+    rows = [(i, opening + invented(rng, 3000)) for i in range(20)]
+    rows += [(100 + i, t[:6900] + "?" + t[6900:]) for i, t in rows]
+    prints = fingerprinted(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: r.copy_of for r in copies(prints).collect()} == {100 + i: i for i in range(20)}
+
+
+def test_most_alike_documents_share_a_band(spark):
+    docs = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "documents.parquet"))
+    prints = fingerprinted(docs).select("doc_id", "fingerprint").toPandas().sort_values("doc_id")
+    first = prints.drop_duplicates("fingerprint")
+    first = first[first.fingerprint.str.split("-").str[1].str.len() > 0]
+    keys, side_by_side = first.doc_id.to_numpy(), Prints(first.fingerprint.tolist())
+    alike = {int(keys[j]) for i in range(len(keys) - 1) for j in i + 1 + np.flatnonzero(side_by_side.likeness(i, np.arange(i + 1, len(keys))) >= 0.8)}
+    found = {r.doc_id for r in copies(spark.createDataFrame(first)).collect()}
+    assert found <= alike and len(found) >= 0.9 * len(alike)
+
+
+def test_order_of_input_rows_does_not_matter(spark):
+    rng = random.Random(10)
+    rows = [(i // 3, invented(rng, 50)) for i in range(30)]
+    results = set()
+    for _ in range(3):
+        rng.shuffle(rows)
+        got = fingerprinted(spark.createDataFrame(rows, "doc_id long, text string").repartition(3))
+        results.add(tuple(sorted((r.doc_id, r.fingerprint, r.edited_sha256) for r in got.collect())))
+    assert len(results) == 1
