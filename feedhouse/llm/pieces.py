@@ -9,9 +9,11 @@ The lattice falls apart wherever no piece holds two neighbouring bytes. These st
 are segmented once each, and the n best ways of a text are put together from theirs: all
 but n - 1 stretches, those with the closest second choice, keep their best way.
 
-Models of the BPE kind order their pieces by rank and have no probabilities; by Zipf's law
-a piece's probability is taken as 1 / rank, scaled to add up to 1. Scores are whole
-micro-nats, so that ties are exact. A character that is no piece is written as its bytes.
+Models of the BPE kind order their pieces by rank and have no probabilities. These are
+estimated from the texts: the model's own encoder splits all words, and a piece's share of
+the pieces used is its probability. One further use is spread over all pieces as 1 / rank,
+so that unused ones can occur too. Scores are whole micro-nats, so that ties are exact. A
+character that is no piece is written as its bytes.
 
 Defined cases: a null or empty text has no pieces and one way with score 0; white space is
 kept, also at the ends, and decoding gives back the exact text; repeated rows are encoded
@@ -21,6 +23,9 @@ alike; an empty table gives no rows.
 from __future__ import annotations
 
 import os
+import zlib
+from array import array
+from collections.abc import Iterator
 from heapq import heappop, heappush
 from math import log
 
@@ -30,24 +35,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedhouse.llm.frames import spare
-from feedhouse.llm.wordarrays import PerWord, Words, blocks, text_bytes
+from feedhouse.llm.wordarrays import PerWord, Words, blocks, kept_in_worker, text_bytes
 from feedhouse.shipping import ship_by_value
 
 CHANGES = "array<struct<at:int,drop:int,ids:array<int>>>"
 WAYS = f"struct<ids:array<int>,score:double,exact:boolean,others:array<struct<score:double,changes:{CHANGES}>>>"
 MICRO = 1_000_000
+REMEMBERED = 300_000  # stretches whose ways a worker keeps
 
 
 class Vocabulary:
     """Pieces by text, with a space for the model's space mark: id and score."""
 
-    def __init__(self, model: bytes):
+    def __init__(self, model: bytes, uses: np.ndarray | None = None):
+        """uses: how often each piece is used, by id."""
         import sentencepiece
 
         sp = sentencepiece.SentencePieceProcessor(model_proto=model)
         n = sp.get_piece_size()
-        harmonic = log(sum(1 / r for r in range(1, n + 1)))
-        self.rare = -round(MICRO * (log(n) + harmonic))
+        uses = np.zeros(n) if uses is None else uses
+        harmonic, total = sum(1 / r for r in range(1, n + 1)), float(uses.sum()) + 1
+        self.rare = round(MICRO * log(1 / n / harmonic / total))
         self.steps, self.bytes, self.text = {}, {}, [b""] * n
         joins = np.zeros((256, 256), bool)
         for i in range(n):
@@ -57,7 +65,8 @@ class Vocabulary:
                 self.bytes[self.text[i][0]] = i
             elif not (sp.is_control(i) or sp.is_unknown(i) or sp.is_unused(i)):
                 piece = piece.replace("▁", " ")
-                self.steps[piece] = (i,), -round(MICRO * (log(1 - sp.get_score(i)) + harmonic))
+                share = (float(uses[i]) + 1 / (1 - sp.get_score(i)) / harmonic) / total
+                self.steps[piece] = (i,), round(MICRO * log(share))
                 self.text[i] = piece.encode()
                 for a, b in zip(self.text[i], self.text[i][1:]):
                     joins[a, b] = True
@@ -146,11 +155,11 @@ class Segmenter(PerWord):
 
     def __init__(self, vocabulary: Vocabulary, n: int):
         self.vocabulary, self.n = vocabulary, n
-        super().__init__(self.segment)
+        super().__init__(self.segment, most=REMEMBERED)
 
     def forget(self) -> None:
         super().forget()
-        self.scores, self.gaps, self.others = [], [], []
+        self.scores, self.gaps, self.others = array("q"), array("d"), []
 
     def segment(self, stretches: list[bytes]) -> list[tuple[int, ...]]:
         out = []
@@ -178,15 +187,47 @@ class Segmenter(PerWord):
                 for loss, chosen in sums[1:]]
 
 
-def encoder(model: bytes, n: int):
+def piece_uses(docs: DataFrame, text: str, model: bytes) -> np.ndarray:
+    """How often the model's own encoder uses each piece in the words of all texts, by id."""
+    def learner() -> PerWord:
+        import sentencepiece
+
+        own = sentencepiece.SentencePieceProcessor(model_proto=model)
+        return PerWord(lambda words: own.encode([w.decode() for w in words]))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        per_word, uses = kept_in_worker(f"word_pieces_{zlib.crc32(model):x}", learner), np.zeros(1, np.int64)
+        for batch in batches:
+            for part in blocks(batch, "text"):
+                more = np.bincount(per_word(Words(part.column("text")))[0], minlength=len(uses))
+                more[:len(uses)] += uses
+                uses = more
+        used = np.flatnonzero(uses)
+        yield pa.RecordBatch.from_pydict({"id": used.astype(np.int32), "n": uses[used]})
+
+    import sentencepiece
+
+    uses = np.zeros(sentencepiece.SentencePieceProcessor(model_proto=model).get_piece_size())
+    for row in docs.select(F.col(text).alias("text")).mapInArrow(count, "id int, n long").groupBy("id").agg(F.sum("n").alias("n")).collect():
+        uses[row["id"]] = row["n"]
+    return uses
+
+
+def texts_kept(decoded: np.ndarray, size: np.ndarray, data: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Whether each text, at data[at[i]:at[i + 1]], equals its part of decoded, which has this size."""
+    if len(decoded) == len(data) and (decoded == data).all():
+        return np.ones(len(size), bool)
+    ends = np.cumsum(size)
+    return np.array([np.array_equal(decoded[e - s:e], data[a:b]) for e, s, a, b in zip(ends, size, at, at[1:])], bool)
+
+
+def encoder(model: bytes, n: int, uses: np.ndarray | None = None):
     """A column function text -> ids of the best way, its score, whether decoding gives the text, and the other ways."""
-    held: list[Segmenter] = []  # for all batches of a task
+    name = f"pieces_{zlib.crc32(b'' if uses is None else uses.tobytes(), zlib.crc32(model)):x}_{n}"
 
     @F.arrow_udf(WAYS)
     def encode(texts: pa.Array) -> pa.Array:
-        if not held:
-            held.append(Segmenter(Vocabulary(model), n))
-        segmenter = held[0]
+        segmenter = kept_in_worker(name, lambda: Segmenter(Vocabulary(model, uses), n))
         ids, ends, scores, exact, others = [], [np.zeros(1, np.int64)], [], [], []
         for part in blocks(pa.record_batch([texts], ["text"]), "text"):
             cut = Stretches(part.column("text"), segmenter.vocabulary)
@@ -195,20 +236,20 @@ def encoder(model: bytes, n: int):
             numbers, own = flat[lead], np.delete(flat, lead)
             pieces = count - 1
             ending = np.concatenate([[0], np.cumsum(pieces)])[cut.first]
-            score, gap = np.array(segmenter.scores, np.int64)[numbers], np.array(segmenter.gaps)[numbers]
+            score, gap = np.asarray(segmenter.scores)[numbers], np.asarray(segmenter.gaps)[numbers]
             decoded = segmenter.vocabulary.decode(own)
-            same = len(decoded) == len(cut.data) and bool((decoded == cut.data).all())
+            letters = np.concatenate([[0], np.cumsum(segmenter.vocabulary.size[own])])[ending]
+            exact.append(texts_kept(decoded, np.diff(letters), cut.data, cut.at))
             for a, b in zip(cut.first[:-1], cut.first[1:], strict=True):
                 total = int(score[a:b].sum())
                 scores.append(total / MICRO)
                 others.append(segmenter.alternatives(numbers[a:b], gap[a:b], pieces[a:b], total))
-            exact += [same] * part.num_rows
             ids.append(own)
             ends.append(ending[1:] + ends[-1][-1])
         listed = pa.ListArray.from_arrays(pa.array(np.concatenate(ends).astype(np.int32)), pa.array(np.concatenate([*ids, np.zeros(0, np.int32)]), pa.int32()))
         change = pa.struct([("at", pa.int32()), ("drop", pa.int32()), ("ids", pa.list_(pa.int32()))])
         way = pa.struct([("score", pa.float64()), ("changes", pa.list_(change))])
-        return pa.StructArray.from_arrays([listed, pa.array(scores, pa.float64()), pa.array(exact, pa.bool_()), pa.array(others, pa.list_(way))],
+        return pa.StructArray.from_arrays([listed, pa.array(scores, pa.float64()), pa.array(np.concatenate([*exact, np.zeros(0, bool)])), pa.array(others, pa.list_(way))],
                                           ["ids", "score", "exact", "others"])
 
     return encode
@@ -245,11 +286,13 @@ def read_model(path: str | None) -> bytes:
 def with_pieces(docs: DataFrame, text: str = "text", model: str | None = None, n: int = 3) -> DataFrame:
     """The rows with ids, score, exact and others (the next best ways as changes to ids).
 
+    The texts are read twice, first to estimate the probabilities of the pieces.
     The new columns get underscores at the end where docs has columns of these names.
     """
     names = ["ids", "score", "exact", "others"]
     (ways, *new) = spare(docs, "ways", *names)
-    return (docs.withColumn(ways, encoder(read_model(model), n)(F.col(text)))
+    proto = read_model(model)
+    return (docs.withColumn(ways, encoder(proto, n, piece_uses(docs, text, proto))(F.col(text)))
             .select(*docs.columns, *[F.col(ways)[c].alias(as_) for c, as_ in zip(names, new, strict=True)]))
 
 

@@ -11,8 +11,9 @@ A file is written by one task under a name of its own; the table of files is wri
 and names those of the attempts that counted. A task that runs again leaves at worst a
 file that nothing refers to.
 
-Texts are encoded word by word, and equal words once. That gives the ids of the whole text
-with tokenizers that drop white space and never join words across it.
+With tokenizers that drop white space and never join words across it, texts are encoded
+word by word, and equal words once. That gives the ids of the whole text. All other
+tokenizers get whole texts.
 
 Defined cases: a null text is empty and has only the end id; null keys come first; repeated
 rows are written as often as they occur; an empty table gives no files.
@@ -114,19 +115,28 @@ class TokenFile:
         return np.frombuffer(self.handle.read((end - start) * self.width), f"<u{self.width}")
 
 
+def drops_space(encode) -> bool:
+    """Whether a text's ids are those of its words, one after the other."""
+    text = " a  house\nof\tWords ,\r\n and 12 more \x0b\x0c"
+    return encode([text])[0] == [i for ids in encode(text.split()) for i in ids]
+
+
 def text_encoder(tokenizer: str, end_id: int):
     """A function from texts to ids with end_id after each text, and the number of ids of each text."""
-    def learner() -> PerWord:
+    def learner():
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         model = Tokenizer.from_str(tokenizer)
-        return PerWord(lambda words: [e.ids for e in model.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)],
-                       most=REMEMBERED)
+        listed = lambda texts: [e.ids for e in model.encode_batch_fast(texts, add_special_tokens=False)]
+        return listed, PerWord(lambda words: listed([w.decode() for w in words]), most=REMEMBERED) if drops_space(listed) else None
 
-    per_word = kept_in_worker(f"words_{zlib.crc32(tokenizer.encode()):x}", learner)
+    whole, per_word = kept_in_worker(f"words_{zlib.crc32(tokenizer.encode()):x}", learner)
 
     def encode(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        if per_word is None:
+            found = [[*ids, end_id] for ids in whole([t or "" for t in texts.to_pylist()])]
+            return np.array([i for ids in found for i in ids], np.int32), np.array([len(ids) for ids in found], np.int64)
         words = Words(texts)
         ids, count = per_word(words)
         before = np.concatenate([[0], np.cumsum(count)])[words.first]

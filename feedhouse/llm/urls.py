@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType
 
 from feedhouse.llm.wordarrays import text_bytes
+from feedhouse.llm.frames import spare
 from feedhouse.shipping import ship_by_value
 
 LETTERS = "abcdefghijklmnopqrstuvwxyz"
@@ -154,17 +155,20 @@ def fit(labelled: DataFrame, bins: int = 2000, widest: float = 10.0) -> UrlModel
 
 
 def judged(urls: DataFrame, url: str, model: UrlModel, rules: dict[str, str]) -> DataFrame:
-    """The rows with host, path, rule, verdict and score. A rule's verdict stands; the model judges the rest."""
-    host, path = host_and_path(F.col(url))
-    score = scorer(urls.sparkSession, model)
-    verdicts = F.lit(None).cast("string")
-    for rule, verdict in rules.items():
-        verdicts = F.when(F.col("rule") == rule, verdict).otherwise(verdicts)
-    unwanted = F.lit(model.able) & (F.col("score") >= model.threshold)
-    return (urls.withColumns({"host": host, "path": path})
-            .withColumns({"rule": matching_rule(F.col("host"), F.col("path"), list(rules)),
-                          "score": score(F.concat("host", "path"), F.lit(2))})
-            .withColumn("verdict", F.coalesce(verdicts, F.when(unwanted, "block").otherwise("allow"))))
+    """The rows with host, path, rule, verdict and score. A rule's verdict stands; the model judges the rest.
+
+    The new columns get underscores at the end where urls has columns of these names.
+    """
+    host, path, rule, verdict, score = spare(urls, "host", "path", "rule", "verdict", "score")
+    of_host, of_path = host_and_path(F.col(url))
+    ruled = F.lit(None).cast("string")
+    for text, decision in rules.items():
+        ruled = F.when(F.col(rule) == text, decision).otherwise(ruled)
+    unwanted = F.lit(model.able) & (F.col(score) >= model.threshold)
+    return (urls.withColumns({host: of_host, path: of_path})
+            .withColumns({rule: matching_rule(F.col(host), F.col(path), list(rules)),
+                          score: scorer(urls.sparkSession, model)(F.concat(host, path), F.lit(2))})
+            .withColumn(verdict, F.coalesce(ruled, F.when(unwanted, "block").otherwise("allow"))))
 
 
 PAGE_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}

@@ -30,3 +30,6 @@ def test_models_judge_unseen_urls(spark):
     assert sum(r.verdict == r.want for r in got) >= 97
     nothing = fit(spark.createDataFrame([], "text string, rejected boolean"))
     assert {r.verdict for r in judged(spark.createDataFrame(urls, "url string, want string"), "url", nothing, RULES).collect()} == {"allow"}
+    own = judged(spark.createDataFrame(urls, "url string, Host string"), "url", nothing, RULES)
+    assert own.columns == ["url", "Host", "host_", "path", "rule", "score", "verdict"]
+    assert [r.Host for r in own.collect()] == [want for _, want in urls]
