@@ -1,10 +1,12 @@
-"""The combined block list over time: what changes each day, who was exposed, what each feed adds."""
+"""The combined block list: what changes each day, who was exposed, what each feed adds, what a domain covers, look-alikes."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedhouse.functions.columns import domain_of
+
 
 def blocklist_deltas(clean: DataFrame, accepted: DataFrame) -> DataFrame:
     """Addresses that come onto the combined list ('add') or leave it ('drop'): dt, address, change.
@@ -67,3 +69,53 @@ def feed_contribution(feeds: DataFrame, history: DataFrame, exported: DataFrame)
     count = lambda c: F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
     return (feeds.select("feed").join(sums, "feed", "left").join(sole, "feed", "left")
             .select("feed", count("addresses"), count("exclusive"), count("reported_first"), "mean_lead_days", count("sole_now")))
+
+
+def compact_blocklist(entries: DataFrame) -> DataFrame:
+    """Entries (address) that no listed domain covers, with the number of entries each one covers.
+
+    A domain, an entry without '@', covers addresses at it and below it, and the domains below
+    it. An entry meets the domains above it as equal keys: its host, and what follows each of
+    the host's dots. The shortest one listed covers all the others, so it stands for the entry.
+    """
+    labels = F.split(domain_of(F.col("address")), r"\.")
+    above = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
+    covered = (entries.select("address", F.explode(above).alias("domain")).filter("domain != address")
+               .join(entries.filter("not contains(address, '@')").select(F.col("address").alias("domain")), "domain")
+               .groupBy("address").agg(F.min_by("domain", F.length("domain")).alias("cover")))
+    return (entries.select("address").join(covered, "address", "left").groupBy(F.coalesce("cover", "address").alias("address"))
+            .agg((F.count("*") - 1).alias("covers")))
+
+
+def lookalike_domains(domains: DataFrame) -> DataFrame:
+    """Pairs of domains (domain, first) one typing slip apart: domain_a, domain_b, first_a, first_b.
+
+    Each slip has a key of its own that only such pairs share, so a pair meets once, and a
+    key has no more domains than there are characters to type: for a replaced character, the
+    domain without it and its place; for a swap, the domain with the two in order and their
+    place. A domain with a character removed meets the one that is written like the rest.
+    """
+    d, size = F.col("domain"), F.length("domain")
+    without = lambda i: F.concat(F.substring(d, F.lit(1), i - 1), F.substring(d, i + 1, size))
+    letter = lambda i: F.substring(d, i, F.lit(1))
+    in_order = lambda i: F.concat(F.substring(d, F.lit(1), i - 1), F.least(letter(i), letter(i + 1)),
+                                  F.greatest(letter(i), letter(i + 1)), F.substring(d, i + 2, size))
+    places = F.sequence(F.lit(1), size)
+    slip = lambda kind, text: lambda i: F.struct(F.lit(kind).alias("kind"), i.alias("place"), F.xxhash64(text(i)).alias("hash"))
+    swaps = F.transform(F.filter(places, lambda i: (i < size) & (letter(i) != letter(i + 1))), slip("swap", in_order))
+    slips = domains.select("domain", "first", F.inline(F.concat(F.transform(places, slip("replace", without)), swaps)))
+    cut = domains.select("domain", "first", F.explode(F.array_distinct(F.transform(places, lambda i: F.xxhash64(without(i))))).alias("hash"))
+
+    keys = [c for c in slips.columns if c not in domains.columns]
+    side = lambda rows, end: rows.withColumnsRenamed({"domain": f"domain_{end}", "first": f"first_{end}"})
+    equal = side(slips, "a").join(side(slips, "b"), keys).filter("domain_a < domain_b")
+    longer = side(cut, "a").join(side(domains.withColumn("hash", F.xxhash64("domain")), "b"), "hash")
+    # Different texts can have equal hashes, so the texts decide.
+    swapped = F.concat(F.expr("substring(domain_a, 1, place - 1)"), F.expr("substring(domain_a, place + 1, 1)"),
+                       F.expr("substring(domain_a, place, 1)"), F.expr("substring(domain_a, place + 2)"))
+    one_edit = F.levenshtein("domain_a", "domain_b") == 1
+    both = [F.struct(F.col(f"domain_{e}").alias("domain"), F.col(f"first_{e}").alias("first")) for e in "ab"]
+    ordered = longer.filter(one_edit).select(F.least(*both).alias("a"), F.greatest(*both).alias("b"))
+    return (equal.filter(F.when(F.col("kind") == "swap", swapped == F.col("domain_b")).otherwise(one_edit))
+            .select("domain_a", "domain_b", "first_a", "first_b")
+            .unionByName(ordered.select(*[F.col(f"{e}.{c}").alias(f"{c}_{e}") for c in ("domain", "first") for e in "ab"])))

@@ -1,11 +1,13 @@
 """The combined block list over time, against sets of addresses kept day by day in plain Python."""
 
 import datetime as dt
+import itertools
 import statistics
 
 import pytest
 from pyspark.sql import functions as F
 
+from feedhouse.operators import blocklist
 from feedhouse.plans import blocklists
 
 from . import bruteforce as bf
@@ -73,3 +75,60 @@ def test_contribution(spark, case):
             len(own), len(own) - len(leads), sum(x > 0 for x in leads), len(latest.get(row.feed, set()) - others))
         assert row.mean_lead_days == (pytest.approx(statistics.mean(leads)) if leads else None)
     assert blocklists.feed_contribution(spark, root).agg(F.count("*")).first()[0] == len(m.feeds)
+
+
+def compacted(entries):
+    def covers(a, b):
+        host = b.rpartition("@")[2]
+        return a != b and "@" not in a and (host == a or host.endswith("." + a))
+    domains = [a for a in entries if "@" not in a]
+    kept = [b for b in entries if not any(covers(a, b) for a in domains)]
+    return {a: sum(covers(a, b) for b in entries) for a in kept}
+
+
+def test_compact_list(spark, case):
+    root, _, _, latest = case
+    got = [tuple(r) for r in blocklists.compact_blocklist(spark, root).collect()]
+    want = compacted(set().union(*latest.values()))
+    assert len(got) == len(want) and dict(got) == want
+
+
+def test_compact_made_up_entries(spark):
+    entries = ["x.test", "a@x.test", "a@mail.x.test", "mail.x.test", "b@mail.x.test", "ax.test", "a@ax.test ", "@", "a@b@y.test", "y.test",
+               "c.", "a@.c.", " x.test", "a@ x.test", "..", "é.test", "q@w.é.test"]
+    got = {r.address: r.covers for r in blocklist.compact_blocklist(spark.createDataFrame([(e,) for e in entries], "address string")).collect()}
+    assert got == compacted(entries)
+
+
+def one_slip(a, b):
+    if len(a) == len(b):
+        at = [i for i in range(len(a)) if a[i] != b[i]]
+        return len(at) == 1 or len(at) == 2 and at[1] == at[0] + 1 and a[at[0]] == b[at[1]] and a[at[1]] == b[at[0]]
+    short, long = sorted((a, b), key=len)
+    return len(long) == len(short) + 1 and any(long[:i] + long[i + 1:] == short for i in range(len(long)))
+
+
+def lookalikes(first):
+    names = sorted(first)
+    return {(a, b, first[a], first[b]) for i, a in enumerate(names) for b in names[i + 1:] if abs(len(a) - len(b)) < 2 and one_slip(a, b)}
+
+
+def test_lookalikes(spark, case):
+    root, m, _, _ = case
+    first = {}
+    for (_, day), rows in m.snap.items():
+        for address in rows:
+            domain = address.rpartition("@")[2].strip(" ")
+            if domain:
+                first[domain] = min(day, first.get(domain, day))
+    got = [tuple(r) for r in blocklists.lookalike_domains(spark, root).collect()]
+    want = lookalikes(first)
+    assert len(got) == len(want) and set(got) == want
+
+
+def test_lookalikes_among_made_up_domains(spark):
+    names = {"".join(p) for n in (1, 2, 3) for p in itertools.product("ab.", repeat=n)} | {"é日x", "日éx", "éx", "é😀x", "😀éx"}
+    first = {d: dt.date(2025, 1, 1 + len(d)) for d in names}
+    got = [tuple(r) for r in blocklist.lookalike_domains(spark.createDataFrame(list(first.items()), "domain string, first date")).collect()]
+    want = lookalikes(first)
+    assert len(got) == len(want) and set(got) == want
