@@ -25,8 +25,8 @@ from __future__ import annotations
 import os
 import zlib
 from array import array
+from bisect import insort
 from collections.abc import Iterator
-from heapq import heappop, heappush
 from math import log
 
 import numpy as np
@@ -110,12 +110,16 @@ class Vocabulary:
 
 
 def best_ways(vocabulary: Vocabulary, text: str, n: int) -> list[tuple[int, tuple[int, ...]]]:
-    """The n segmentations with the highest score, best first."""
+    """The n segmentations with the highest score, best first.
+
+    Each entry of the queue stands for at least one segmentation with exactly its score,
+    so only as many entries are kept as ways are still wanted.
+    """
     forward, lengths = vocabulary.lattice(text)
-    ways, visits, order, steps = [], {}, 0, vocabulary.steps
+    ways, order, steps = [], 0, vocabulary.steps
     queue = [(-forward[-1], len(text), 0, 0, None)]
-    while queue and len(ways) < n:
-        _, place, _, score, rest = heappop(queue)
+    while queue:
+        _, place, _, score, rest = queue.pop(0)
         if not place:
             ids = []
             while rest:
@@ -123,14 +127,15 @@ def best_ways(vocabulary: Vocabulary, text: str, n: int) -> list[tuple[int, tupl
                 rest = rest[1]
             ways.append((score, tuple(ids)))
             continue
-        seen = visits[place] = visits.get(place, 0) + 1
-        if seen > n:  # n better ways to the end lead through here already
-            continue
+        wanted = n - len(ways)
         for length in lengths[place]:
             start = place - length
             ids, own = steps[text[start:place]]
-            order += 1
-            heappush(queue, (-(forward[start] + score + own), start, order, score + own, (ids, rest)))
+            total = -(forward[start] + score + own)
+            if len(queue) < wanted or total < queue[-1][0]:
+                order += 1
+                insort(queue, (total, start, order, score + own, (ids, rest)))
+                del queue[wanted:]
     return ways
 
 
@@ -187,6 +192,11 @@ class Segmenter(PerWord):
                 for loss, chosen in sums[1:]]
 
 
+def worker_slot(model: bytes) -> str:
+    """Where a worker keeps what it has learned for a model: first to count pieces, then to segment."""
+    return f"pieces_{zlib.crc32(model):x}"
+
+
 def piece_uses(docs: DataFrame, text: str, model: bytes) -> np.ndarray:
     """How often the model's own encoder uses each piece in the words of all texts, by id."""
     def learner() -> PerWord:
@@ -196,10 +206,10 @@ def piece_uses(docs: DataFrame, text: str, model: bytes) -> np.ndarray:
         return PerWord(lambda words: own.encode([w.decode() for w in words]))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        per_word, uses = kept_in_worker(f"word_pieces_{zlib.crc32(model):x}", learner), np.zeros(1, np.int64)
+        per_word, uses = kept_in_worker(worker_slot(model), learner, "uses"), np.zeros(1, np.int64)
         for batch in batches:
             for part in blocks(batch, "text"):
-                more = np.bincount(per_word(Words(part.column("text")))[0], minlength=len(uses))
+                more = per_word.totals(Words(part.column("text")), len(uses))
                 more[:len(uses)] += uses
                 uses = more
         used = np.flatnonzero(uses)
@@ -223,11 +233,11 @@ def texts_kept(decoded: np.ndarray, size: np.ndarray, data: np.ndarray, at: np.n
 
 def encoder(model: bytes, n: int, uses: np.ndarray | None = None):
     """A column function text -> ids of the best way, its score, whether decoding gives the text, and the other ways."""
-    name = f"pieces_{zlib.crc32(b'' if uses is None else uses.tobytes(), zlib.crc32(model)):x}_{n}"
+    version = f"{n}_{zlib.crc32(b'' if uses is None else uses.tobytes()):x}"
 
     @F.arrow_udf(WAYS)
     def encode(texts: pa.Array) -> pa.Array:
-        segmenter = kept_in_worker(name, lambda: Segmenter(Vocabulary(model, uses), n))
+        segmenter = kept_in_worker(worker_slot(model), lambda: Segmenter(Vocabulary(model, uses), n), version)
         ids, ends, scores, exact, others = [], [np.zeros(1, np.int64)], [], [], []
         for part in blocks(pa.record_batch([texts], ["text"]), "text"):
             cut = Stretches(part.column("text"), segmenter.vocabulary)

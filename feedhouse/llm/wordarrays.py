@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Iterator
+from itertools import chain
 from types import ModuleType
 
 import numpy as np
@@ -118,12 +119,16 @@ class Words:
         return b" ".join(raw[s:e].tobytes() for s, e in zip(self.start[a:b][keep], self.end[a:b][keep], strict=True))
 
 
-def kept_in_worker(name: str, make):
-    """What make() returns, made once in each Python worker and then shared by all tasks it runs."""
+def kept_in_worker(name: str, make, version: str = ""):
+    """What make() returns, made once in each Python worker and then shared by all tasks it runs.
+
+    Another version takes the place of the one kept under the same name.
+    """
     store = sys.modules.setdefault("feedhouse_kept", ModuleType("feedhouse_kept"))
-    if not hasattr(store, name):
-        setattr(store, name, make())
-    return getattr(store, name)
+    if getattr(store, name, (None, None))[0] != version:
+        setattr(store, name, (None, None))  # let go of the old one first
+        setattr(store, name, (version, make()))
+    return getattr(store, name)[1]
 
 
 class PerWord:
@@ -142,32 +147,50 @@ class PerWord:
         self.flat, self.first, self.used = np.zeros(1 << 16, np.int32), np.zeros(1 << 16, np.int64), 0
 
     def _learn(self, hashes: list[int], words: list[bytes]) -> None:
-        for h, numbers in zip(hashes, self.compute(words), strict=True):
-            k, end = len(self.place), self.used + len(numbers)
-            if k + 2 > len(self.first):
-                self.first = np.concatenate([self.first, np.zeros_like(self.first)])
-            while end > len(self.flat):
-                self.flat = np.concatenate([self.flat, np.zeros_like(self.flat)])
-            self.flat[self.used:end] = numbers
-            self.first[k], self.first[k + 1], self.used = self.used, end, end
-            self.place[h] = k
-
-    def __call__(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """The numbers of all words, one after the other, and how many each word has."""
-        if not len(words.start):
-            return np.zeros(0, np.int32), np.zeros(0, np.int64)
-        distinct, at, which = np.unique(words.hashes(), return_index=True, return_inverse=True)
+        learned = self.compute(words)
+        count = np.fromiter(map(len, learned), np.int64, len(hashes))
+        k, ends = len(self.place), self.used + np.cumsum(count)
+        while k + len(hashes) >= len(self.first):
+            self.first = np.concatenate([self.first, np.zeros_like(self.first)])
+        while ends[-1] > len(self.flat):
+            self.flat = np.concatenate([self.flat, np.zeros_like(self.flat)])
+        self.flat[self.used:ends[-1]] = np.fromiter(chain.from_iterable(learned), np.int32, ends[-1] - self.used)
+        self.first[k + 1:k + 1 + len(hashes)], self.used = ends, int(ends[-1])
+        self.place.update(zip(hashes, range(k, k + len(hashes)), strict=True))
+
+    def _places(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """The places of the distinct words among those remembered, and which of them each word is."""
+        coded = pa.array(words.hashes()).dictionary_encode()
+        keys, which = coded.dictionary.to_pylist(), coded.indices.to_numpy()
         if len(self.place) > self.most:
             self.forget()
-        keys = distinct.tolist()
         new = [i for i, h in enumerate(keys) if h not in self.place]
         if new:
+            at = np.empty(len(keys), np.int64)
+            at[which] = np.arange(len(which))
             data, start, end = words.data, words.start[at[new]], words.end[at[new]]
             self._learn([keys[i] for i in new], [data[a:b].tobytes() for a, b in zip(start, end, strict=True)])
-        known = np.array([self.place[h] for h in keys])[which]
+        return np.array([self.place[h] for h in keys], np.int64), which
+
+    def __call__(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """The numbers of all words, one after the other, and how many each word has."""
+        if not len(words.start):
+            return np.zeros(0, np.int32), np.zeros(0, np.int64)
+        places, which = self._places(words)
+        known = places[which]
         begin, count = self.first[known], self.first[known + 1] - self.first[known]
         ends = np.cumsum(count)
         return self.flat[np.arange(ends[-1]) + np.repeat(begin - (ends - count), count)], count
 
+    def totals(self, words: Words, size: int) -> np.ndarray:
+        """How often each number occurs over all words, for the numbers below size or more."""
+        if not len(words.start):
+            return np.zeros(size, np.int64)
+        places, which = self._places(words)
+        begin, count = self.first[places], self.first[places + 1] - self.first[places]
+        ends = np.cumsum(count)
+        numbers = self.flat[np.arange(ends[-1]) + np.repeat(begin - (ends - count), count)]
+        return np.bincount(numbers, np.repeat(np.bincount(which), count), size).astype(np.int64)
+
 
 ship_by_value(__name__)
