@@ -11,6 +11,10 @@ therefore holds each word forwards and backwards, and edits start in the far hal
 words pass there, while near the root a node would meet all words. The edges of a node that
 many words pass are dealt to several tasks.
 
+Spark judges a table by its files. The words' files are small, but each word becomes many
+beginnings, edges and states, too many to collect in the driver and broadcast. All joins
+therefore ask for a sort-merge join.
+
 Defined cases: a null text has no words; repeated rows count each time; ties go to the word
 that comes first in code-point order; an empty table gives no rows.
 """
@@ -81,7 +85,7 @@ def trie(words: DataFrame) -> tuple[DataFrame, DataFrame]:
              .withColumn("next", F.substring("text", F.col("at") + 1, F.lit(1))))
     parted = (begun.groupBy("node").agg(F.min("next").alias("low"), F.max("next").alias("high"), F.count("*").alias("passing"))
               .filter("low = '' or low < high").select("node", (F.col("low") == "").alias("ends"), "passing"))
-    paths = settled(begun.drop("next").join(parted, "node").groupBy("text")
+    paths = settled(begun.drop("next").join(parted.hint("merge"), "node").groupBy("text")
                     .agg(F.sort_array(F.collect_list(F.struct("at", "node", "ends", "passing"))).alias("path")), "spellings")
     steps = F.transform(F.sequence(F.lit(2), F.size("path")), lambda i: F.struct(
         F.element_at("path", i - 1).alias("a"), F.element_at("path", i).alias("b")))
@@ -102,7 +106,7 @@ def edited(paths: DataFrame, edges: DataFrame) -> DataFrame:
     rest, size = F.substring("text", F.col("at") + 2, F.length("label")), F.length("label")
     replaced = F.when(F.substring("label", F.lit(2), size) == F.left(rest, size - 1), F.col("at") + size)
     left_out = F.when(F.col("label") == rest, F.col("at") + size + 1)
-    return (own.join(dealt, ["node", "share"]).filter(F.substring("text", F.col("at") + 1, F.lit(1)) != F.col("mark"))
+    return (own.join(dealt.hint("merge"), ["node", "share"]).filter(F.substring("text", F.col("at") + 1, F.lit(1)) != F.col("mark"))
             .withColumn("at", F.explode(F.array_compact(F.array(replaced, left_out)))).select("text", "at", "child", "found"))
 
 
@@ -116,7 +120,7 @@ def near_words(words: DataFrame) -> DataFrame:
         pairs = pairs.unionByName(states.filter((F.col("at") == F.length("text")) & F.col("found").isNotNull()).select("text", "found"))
         open_ = (states.filter(F.col("at") < F.length("text"))
                  .select("text", "at", F.col("child").alias("node"), F.substring("text", F.col("at") + 1, F.lit(1)).alias("mark")))
-        states = settled(open_.join(edges.select("node", "mark", "label", "child", "found"), ["node", "mark"])
+        states = settled(open_.join(edges.select("node", "mark", "label", "child", "found").hint("merge"), ["node", "mark"])
                          .filter(F.substring("text", F.col("at") + 1, F.length("label")) == F.col("label"))
                          .select("text", (F.col("at") + F.length("label")).alias("at"), "child", "found"), "spellings")
     word = lambda c: F.when(F.col(c).startswith(">"), F.substring(c, 2, 2**31 - 1)).otherwise(F.reverse(F.substring(c, 2, 2**31 - 1)))
@@ -134,7 +138,7 @@ def followed(forms: DataFrame, ratio: int) -> DataFrame:
     for _ in range(math.ceil(math.log2(63 / math.log2(ratio)))):
         links = settled(links, "spellings")
         further = links.select(F.col("word").alias("root"), F.col("root").alias("next"))
-        links = links.join(further, "root", "left").select("word", F.coalesce("next", "root").alias("root"))
+        links = links.join(further.hint("merge"), "root", "left").select("word", F.coalesce("next", "root").alias("root"))
     return links
 
 
@@ -144,14 +148,14 @@ def variants(counts: DataFrame, ratio: int = 5) -> DataFrame:
     The form is the most frequent word one letter away, if it is at least `ratio` times as
     frequent; root is where following forms ends. counts holds distinct words and their n.
     """
-    near = near_words(counts).join(counts.select(F.col("word").alias("near"), F.col("n").alias("near_n")), "near")
+    near = near_words(counts).join(counts.select(F.col("word").alias("near"), F.col("n").alias("near_n")).hint("merge"), "near")
     best = settled(near.groupBy("word").agg(F.count("*").alias("n_near"), F.min(F.struct((-F.col("near_n")).alias("rank"), "near")).alias("best"))
                    .select("word", "n_near", F.col("best.near").alias("form"), (-F.col("best.rank")).alias("form_n")), "spellings")
-    judged = counts.select("word", "n").join(best, "word", "left")
+    judged = counts.select("word", "n").join(best.hint("merge"), "word", "left")
     frequent = F.col("form_n") >= ratio * F.col("n")
     judged = settled(judged.select("word", F.when(frequent, F.col("form")).alias("form"), "n", F.coalesce("n_near", F.lit(0)).cast("long").alias("n_near"),
                                    F.when(frequent, F.col("form_n")).alias("form_n")), "spellings")
-    return (judged.join(followed(judged.filter("form is not null"), ratio), "word", "left")
+    return (judged.join(followed(judged.filter("form is not null"), ratio).hint("merge"), "word", "left")
             .select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n"))
 
 

@@ -48,6 +48,20 @@ def test_matches_all_pairs(spark, made_up, monkeypatch, passing):
     assert sorted(map(tuple, got), key=repr) == brute(made_up)
 
 
+def test_no_join_collects_the_words_in_the_driver(spark, made_up, monkeypatch):
+    plans, settled = [], spellings.settled
+
+    def planned(df, name):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return settled(df, name)
+
+    monkeypatch.setattr(spellings, "settled", planned)
+    counts = settled(spark.createDataFrame(list(made_up.items()), "word string, n long"), "spellings")
+    planned(spellings.variants(counts), "spellings")
+    assert sum("SortMergeJoin" in p for p in plans) > 5
+    assert not [p for p in plans if "Broadcast" in p]
+
+
 def test_counts_words_of_texts(spark):
     texts = ["Éclair ÉCLAIR × a÷b", "Don't naïve_naïve", None, "", "123 東京Tokyo東京", "Don't naïve_naïve", "z" * 100_000]
     want = Counter(w for t in texts if t for w in
