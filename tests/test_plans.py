@@ -5,7 +5,12 @@ import datetime as dt
 import io
 import re
 
-from feedhouse.plans import analysis, daily, ingest
+import pytest
+from pyspark.sql import functions as F
+
+from feedhouse.plans import analysis, daily, ingest, replays, upkeep
+from feedhouse.sources import snapshots
+from feedhouse.streaming import incremental
 
 D = dt.date(2026, 1, 1)
 
@@ -62,3 +67,14 @@ def test_reading_one_day_prunes_partitions(spark, data_dir, scratch_dir):
 def test_cleaning_never_shuffles_by_line(spark, data_dir):
     plan = plan_of(ingest.dedup_by_address(spark, f"{data_dir}/sf0.001"))
     assert not re.search(r"hashpartitioning\([^)]*line_no", plan)
+
+
+@pytest.mark.parametrize("job", ["fetch_responses"])
+def test_copies_of_lines_meet_before_they_are_removed(spark, data_dir, job):
+    plan = plan_of(getattr(ingest, job)(spark, f"{data_dir}/sf0.001"))
+    assert re.search(r"hashpartitioning\(fetch_id#\d+L, line_no#\d+L, \d+\), REPARTITION_BY_COL", plan)
+
+
+def test_lines_are_not_collected_to_find_attempts_without_any(spark, data_dir):
+    plan = ingest.fetch_responses(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
+    assert re.search(r"Join LeftAnti.*\n(.*\n)+?.*Aggregate \[fetch_id#\d+L\]", plan)
