@@ -69,7 +69,8 @@ def test_cleaning_never_shuffles_by_line(spark, data_dir):
     assert not re.search(r"hashpartitioning\([^)]*line_no", plan)
 
 
-@pytest.mark.parametrize("job", ["fetch_responses", "land_raw_lines", "drop_empty_addresses", "lowercase_addresses"])
+@pytest.mark.parametrize("job", ["fetch_responses", "land_raw_lines", "drop_empty_addresses", "lowercase_addresses",
+                                 "scan_preamble_csv"])
 def test_copies_of_lines_meet_before_they_are_removed(spark, data_dir, job):
     plan = plan_of(getattr(ingest, job)(spark, f"{data_dir}/sf0.001"))
     assert re.search(r"hashpartitioning\(fetch_id#\d+L, line_no#\d+L, \d+\), REPARTITION_BY_COL", plan)
