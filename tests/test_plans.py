@@ -70,7 +70,7 @@ def test_cleaning_never_shuffles_by_line(spark, data_dir):
 
 
 @pytest.mark.parametrize("job", ["fetch_responses", "land_raw_lines", "drop_empty_addresses", "lowercase_addresses",
-                                 "scan_preamble_csv"])
+                                 "scan_preamble_csv", "scan_commented_csv"])
 def test_copies_of_lines_meet_before_they_are_removed(spark, data_dir, job):
     plan = plan_of(getattr(ingest, job)(spark, f"{data_dir}/sf0.001"))
     assert re.search(r"hashpartitioning\(fetch_id#\d+L, line_no#\d+L, \d+\), REPARTITION_BY_COL", plan)
