@@ -79,3 +79,17 @@ def test_copies_of_lines_meet_before_they_are_removed(spark, data_dir, job):
 def test_lines_are_not_collected_to_find_attempts_without_any(spark, data_dir):
     plan = ingest.fetch_responses(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
     assert re.search(r"Join LeftAnti.*\n(.*\n)+?.*Aggregate \[fetch_id#\d+L\]", plan)
+
+
+def test_writing_snapshots_makes_each_row_once(spark, scratch_dir):
+    made = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def address(n):
+        made.add(1)
+        return f"a{n}@x.example"
+
+    rows = spark.range(1000).select(address("id").alias("address"), (F.col("id") % 3).cast("string").alias("feed"), F.lit(D).alias("dt"))
+    snapshots.write_partitioned(rows, f"{scratch_dir}/snapshots")
+    assert made.value == 1000
+    assert spark.read.parquet(f"{scratch_dir}/snapshots").distinct().count() == 1000
