@@ -93,3 +93,21 @@ def test_writing_snapshots_makes_each_row_once(spark, scratch_dir):
     snapshots.write_partitioned(rows, f"{scratch_dir}/snapshots")
     assert made.value == 1000
     assert spark.read.parquet(f"{scratch_dir}/snapshots").distinct().count() == 1000
+
+
+@pytest.mark.parametrize("job", [lambda spark, root: upkeep.publish_with_archive(spark, root, snapshots_dir(spark))])
+def test_histories_are_written_from_staged_rows(spark, data_dir, monkeypatch, job):
+    plans, write = [], snapshots.write_partitioned
+
+    def planned(rows, *args, **named):
+        plans.append(plan_of(rows))
+        write(rows, *args, **named)
+
+    monkeypatch.setattr(snapshots, "write_partitioned", planned)
+    job(spark, f"{data_dir}/sf0.001")
+    assert plans and not [p for p in plans if scans(p, "feed_lines")]
+
+
+def snapshots_dir(spark):
+    from feedhouse.session import fresh_dir
+    return fresh_dir(spark, "history")
