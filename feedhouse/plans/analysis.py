@@ -106,7 +106,7 @@ def address_lookup(probes: DataFrame, spark: SparkSession, root: str,
     Probes are lower-cased, never trimmed, and matched exactly; a probe with
     no match yields one row with nulls.
     """
-    p = _p(spark, root)
+    p = _p(spark, root).staged()
     as_of = as_of or latest_day(p.tables)
     snap = snapshot_as_of_rows(p, as_of)
     keys = probes.select("probe").distinct().withColumn("address", F.lower("probe"))

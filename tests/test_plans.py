@@ -95,6 +95,11 @@ def test_writing_snapshots_makes_each_row_once(spark, scratch_dir):
     assert spark.read.parquet(f"{scratch_dir}/snapshots").distinct().count() == 1000
 
 
+def test_lookup_reads_staged_rows(spark, data_dir):
+    probes = spark.createDataFrame([("a@x.example",)], "probe string")
+    assert not scans(plan_of(analysis.address_lookup(probes, spark, f"{data_dir}/sf0.001")), "feed_lines")
+
+
 @pytest.mark.parametrize("job", [lambda spark, root: upkeep.publish_with_archive(spark, root, snapshots_dir(spark))])
 def test_histories_are_written_from_staged_rows(spark, data_dir, monkeypatch, job):
     plans, write = [], snapshots.write_partitioned
