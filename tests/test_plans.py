@@ -100,6 +100,11 @@ def test_lookup_reads_staged_rows(spark, data_dir):
     assert not scans(plan_of(analysis.address_lookup(probes, spark, f"{data_dir}/sf0.001")), "feed_lines")
 
 
+def test_summary_reads_staged_rows(spark, data_dir):
+    found = scans(plan_of(analysis.daily_summary(spark, f"{data_dir}/sf0.001")), "feed_lines")
+    assert len(found) <= 1  # for the verdicts
+
+
 @pytest.mark.parametrize("job", [lambda spark, root: upkeep.publish_with_archive(spark, root, snapshots_dir(spark))])
 def test_histories_are_written_from_staged_rows(spark, data_dir, monkeypatch, job):
     plans, write = [], snapshots.write_partitioned
