@@ -95,6 +95,11 @@ def test_writing_snapshots_makes_each_row_once(spark, scratch_dir):
     assert spark.read.parquet(f"{scratch_dir}/snapshots").distinct().count() == 1000
 
 
+@pytest.mark.parametrize("job", ["daily_churn"])
+def test_lines_are_not_split_again_for_each_use(spark, data_dir, job):
+    assert not scans(plan_of(getattr(analysis, job)(spark, f"{data_dir}/sf0.001")), "feed_lines")
+
+
 def test_lookup_reads_staged_rows(spark, data_dir):
     probes = spark.createDataFrame([("a@x.example",)], "probe string")
     assert not scans(plan_of(analysis.address_lookup(probes, spark, f"{data_dir}/sf0.001")), "feed_lines")
