@@ -15,6 +15,7 @@ from feedhouse.functions.columns import domain_of
 from feedhouse.operators.master import MasterTable, master_report
 from feedhouse.plans.common import DayTables, Pipeline, day_range, latest_day, tables_for_day
 from feedhouse.session import fresh_dir
+from feedhouse.sources.snapshots import write_and_read
 from feedhouse.sources.tables import FeedTables
 
 
@@ -277,7 +278,8 @@ def address_domain_components(spark: SparkSession, root: str, min_local: int = 6
     """
     from feedhouse.functions.columns import local_part_of
     from feedhouse.operators.graph import connected_components
-    addrs = _p(spark, root).clean.select("address").distinct()
+    # Nodes and both kinds of edges come from these rows, so they are made once.
+    addrs = write_and_read(_p(spark, root).decided().clean.select("address").distinct(), fresh_dir(spark, "addresses"))
     node = F.concat(F.lit("0"), F.col("address"))
     local = local_part_of(F.col("address"))
     by_domain = addrs.select(node.alias("a"), F.concat(F.lit("1"), domain_of(F.col("address"))).alias("b"))

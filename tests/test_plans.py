@@ -95,7 +95,7 @@ def test_writing_snapshots_makes_each_row_once(spark, scratch_dir):
     assert spark.read.parquet(f"{scratch_dir}/snapshots").distinct().count() == 1000
 
 
-@pytest.mark.parametrize("job", ["daily_churn"])
+@pytest.mark.parametrize("job", ["daily_churn", "address_domain_components"])
 def test_lines_are_not_split_again_for_each_use(spark, data_dir, job):
     assert not scans(plan_of(getattr(analysis, job)(spark, f"{data_dir}/sf0.001")), "feed_lines")
 
