@@ -93,13 +93,16 @@ def future_dated_listings(clean: DataFrame) -> DataFrame:
 def duplicate_conflicts(parsed_lower: DataFrame) -> DataFrame:
     """Addresses listed at least twice in a snapshot and whether the copies disagree.
 
-    Null counts as a value of its own in the distinct counts.
+    Null counts as a value of its own in the distinct counts. These counts multiply the
+    rows that they shuffle, so addresses that are listed once are left out before.
     """
-    agg = (parsed_lower.groupBy("feed", "dt", "address")
+    copies = F.count(F.lit(1)).over(Window.partitionBy("feed", "dt", "address"))
+    repeated = parsed_lower.select("feed", "dt", "address", "type", "source_date").withColumn("copies", copies).filter("copies >= 2")
+    agg = (repeated.groupBy("feed", "dt", "address")
            .agg(F.count(F.lit(1)).alias("records"),
                 (F.countDistinct("type") + F.max(F.col("type").isNull().cast("int"))).alias("types"),
                 (F.countDistinct("source_date") + F.max(F.col("source_date").isNull().cast("int"))).alias("dates")))
-    return (agg.filter(F.col("records") >= 2)
+    return (agg
             .select("feed", "dt", "address", F.col("records").cast("bigint").alias("records"),
                     F.col("types").cast("bigint").alias("types"), F.col("dates").cast("bigint").alias("dates"),
                     ((F.col("types") > 1) | (F.col("dates") > 1)).alias("conflicting")))

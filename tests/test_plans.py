@@ -110,6 +110,11 @@ def test_summary_reads_staged_rows(spark, data_dir):
     assert len(found) <= 1  # for the verdicts
 
 
+def test_conflicts_are_counted_among_repeated_addresses_only(spark, data_dir):
+    plan = analysis.duplicate_conflicts(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
+    assert re.search(r"Expand(.*\n)+.*Filter \(copies#\d+L >= 2\)", plan)
+
+
 @pytest.mark.parametrize("job", [lambda spark, root: upkeep.publish_with_archive(spark, root, snapshots_dir(spark))])
 def test_histories_are_written_from_staged_rows(spark, data_dir, monkeypatch, job):
     plans, write = [], snapshots.write_partitioned
