@@ -131,3 +131,15 @@ def test_histories_are_written_from_staged_rows(spark, data_dir, monkeypatch, jo
 def snapshots_dir(spark):
     from feedhouse.session import fresh_dir
     return fresh_dir(spark, "history")
+
+
+def test_streamed_batch_is_split_once(spark, data_dir, monkeypatch):
+    plans, fingerprints = [], incremental.CH.snapshot_fingerprints
+
+    def planned(used, rejected, clean):
+        plans.append(plan_of(clean))
+        return fingerprints(used, rejected, clean)
+
+    monkeypatch.setattr(incremental.CH, "snapshot_fingerprints", planned)
+    incremental.incremental_reply_feed(spark, f"{data_dir}/sf0.001")
+    assert plans and not [p for p in plans if scans(p, "feed_lines")]
