@@ -24,7 +24,7 @@ def publish_retry_replay(spark: SparkSession, root: str, out: str | None = None)
     ``state/``: a checksum for each day whose last file is written, in the order of the runs.
     """
     out = (out or fresh_dir(spark, "publish_retries")).rstrip("/")
-    p = Pipeline(FeedTables(spark, root))
+    p = Pipeline(FeedTables(spark, root)).staged()
     published = S.write_and_read(replay_outcomes(p.accepted).filter("outcome = 'published'")
                                  .select("feed", "dt", "fetch_id", "fingerprint", "rows"), f"{out}/due")
     schedule = delivery_schedule(published, p.tables.publish_faults, *day_range(p.tables))
