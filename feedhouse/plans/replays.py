@@ -50,6 +50,7 @@ class CorrectedHistory:
         self.old, self.new = choose_landings(verdicts, first=True), self.pipe.chosen
         # One cleaning pass covers the attempts of both histories.
         self.pipe.landed.chosen = self.old.unionByName(self.new).distinct()
+        self.pipe.staged()
 
     def history(self, landings: DataFrame) -> DataFrame:
         """Published days: feed, dt, fetch_id, fingerprint, rows."""

@@ -115,7 +115,7 @@ def test_conflicts_are_counted_among_repeated_addresses_only(spark, data_dir):
     assert re.search(r"Expand(.*\n)+.*Filter \(copies#\d+L >= 2\)", plan)
 
 
-@pytest.mark.parametrize("job", [replays.publish_retry_replay,
+@pytest.mark.parametrize("job", [replays.publish_retry_replay, replays.published_history_correction,
                                  lambda spark, root: upkeep.publish_with_archive(spark, root, snapshots_dir(spark))])
 def test_histories_are_written_from_staged_rows(spark, data_dir, monkeypatch, job):
     plans, write = [], snapshots.write_partitioned
