@@ -90,10 +90,13 @@ class Vocabulary:
         raw = character.encode()
         return tuple(self.bytes[b] for b in raw), self.rare * len(raw)
 
-    def lattice(self, text: str) -> tuple[list[int], list[list[int]]]:
-        """The best score up to each place, and the lengths of the pieces that end there."""
+    def lattice(self, text: str) -> tuple[int, list[list[tuple[int, int, int, tuple[int, ...]]]]]:
+        """The best score of the text, and the pieces that end at each place.
+
+        Of each piece: the best score of a way that ends with it, where it starts, its own score, its ids.
+        """
         size, steps = len(text), self.steps
-        forward, lengths = [0] + [-1 << 62] * size, [[] for _ in range(size + 1)]
+        forward, ending = [0] + [-1 << 62] * size, [[] for _ in range(size + 1)]
         for start in range(size):
             so_far, first = forward[start], text[start]
             if first not in steps:
@@ -101,12 +104,14 @@ class Vocabulary:
             for end in range(start + 1, size + 1):
                 step = steps.get(text[start:end], 0)
                 if step:
-                    lengths[end].append(end - start)
-                    if so_far + step[1] > forward[end]:
-                        forward[end] = so_far + step[1]
+                    ids, own = step
+                    reached = so_far + own
+                    ending[end].append((reached, start, own, ids))
+                    if reached > forward[end]:
+                        forward[end] = reached
                 elif step == 0:  # no piece begins like this
                     break
-        return forward, lengths
+        return forward[size], ending
 
 
 def best_ways(vocabulary: Vocabulary, text: str, n: int) -> list[tuple[int, tuple[int, ...]]]:
@@ -115,9 +120,9 @@ def best_ways(vocabulary: Vocabulary, text: str, n: int) -> list[tuple[int, tupl
     Each entry of the queue stands for at least one segmentation with exactly its score,
     so only as many entries are kept as ways are still wanted.
     """
-    forward, lengths = vocabulary.lattice(text)
-    ways, order, steps = [], 0, vocabulary.steps
-    queue = [(-forward[-1], len(text), 0, 0, None)]
+    best, ending = vocabulary.lattice(text)
+    ways, order = [], 0
+    queue = [(-best, len(text), 0, 0, None)]
     while queue:
         _, place, _, score, rest = queue.pop(0)
         if not place:
@@ -128,10 +133,8 @@ def best_ways(vocabulary: Vocabulary, text: str, n: int) -> list[tuple[int, tupl
             ways.append((score, tuple(ids)))
             continue
         wanted = n - len(ways)
-        for length in lengths[place]:
-            start = place - length
-            ids, own = steps[text[start:place]]
-            total = -(forward[start] + score + own)
+        for reached, start, own, ids in ending[place]:
+            total = -(reached + score)
             if len(queue) < wanted or total < queue[-1][0]:
                 order += 1
                 insort(queue, (total, start, order, score + own, (ids, rest)))
@@ -203,7 +206,7 @@ def piece_uses(docs: DataFrame, text: str, model: bytes) -> np.ndarray:
         import sentencepiece
 
         own = sentencepiece.SentencePieceProcessor(model_proto=model)
-        return PerWord(lambda words: own.encode([w.decode() for w in words]))
+        return PerWord(lambda words: own.encode([w.decode() for w in words], num_threads=1))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         per_word, uses = kept_in_worker(worker_slot(model), learner, "uses"), np.zeros(1, np.int64)
