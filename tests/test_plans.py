@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedhouse.plans import analysis, daily, ingest, replays, upkeep
-from feedhouse.sources import snapshots
+from feedhouse.sources import landing, snapshots
 from feedhouse.streaming import incremental
 
 D = dt.date(2026, 1, 1)
@@ -73,7 +73,16 @@ def test_cleaning_never_shuffles_by_line(spark, data_dir):
                                  "scan_preamble_csv", "scan_commented_csv"])
 def test_copies_of_lines_meet_before_they_are_removed(spark, data_dir, job):
     plan = plan_of(getattr(ingest, job)(spark, f"{data_dir}/sf0.001"))
-    assert re.search(r"hashpartitioning\(fetch_id#\d+L, line_no#\d+L, \d+\), REPARTITION_BY_COL", plan)
+    assert re.search(r"hashpartitioning\(fetch_id#\d+L, line_no#\d+L, \d+\), REPARTITION_BY_NUM", plan)
+
+
+@pytest.mark.parametrize("job", ["land_raw_lines"])
+def test_more_lines_make_more_partitions_not_larger_ones(spark, data_dir, monkeypatch, job):
+    root = f"{data_dir}/sf0.001"
+    lines = spark.read.parquet(f"{root}/feed_lines.parquet").count()
+    monkeypatch.setattr(landing, "LINES_AT_ONCE", 100)
+    plan = plan_of(getattr(ingest, job)(spark, root))
+    assert re.search(rf"hashpartitioning\(fetch_id#\d+L, line_no#\d+L, {-(-lines // 100)}\), REPARTITION_BY_NUM", plan)
 
 
 def test_lines_are_not_collected_to_find_attempts_without_any(spark, data_dir):
