@@ -42,7 +42,7 @@ def import_snapshots(spark: SparkSession, source: str, target: str) -> DataFrame
     for group in groups:
         part = spark.read.option("basePath", source).schema(f"{STORED}, ingested_at {READ_AS[group.kind]}").parquet(*group.paths)
         rows = rows.unionByName(part.withColumn("ingested_at", F.col("ingested_at").cast("timestamp_ntz")))
-    S.write_partitioned(add_record_hash(rows).select(PUBLISHED_COLS), target)
+    S.write_partitioned(add_record_hash(rows).select(PUBLISHED_COLS), target, gathered=True)
     return S.read_snapshots(spark, target)
 
 
