@@ -81,7 +81,7 @@ def test_copies_of_lines_meet_before_they_are_removed(spark, data_dir, job):
     assert re.search(r"hashpartitioning\(fetch_id#\d+L, line_no#\d+L, \d+\), REPARTITION_BY_NUM", plan)
 
 
-@pytest.mark.parametrize("job", ["land_raw_lines", "drop_empty_addresses", "lowercase_addresses", "scan_preamble_csv"])
+@pytest.mark.parametrize("job", ["land_raw_lines", "drop_empty_addresses", "lowercase_addresses", "scan_preamble_csv", "scan_commented_csv"])
 def test_more_lines_make_more_partitions_not_larger_ones(spark, data_dir, monkeypatch, job):
     root = f"{data_dir}/sf0.001"
     lines = spark.read.parquet(f"{root}/feed_lines.parquet").count()
