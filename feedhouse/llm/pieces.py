@@ -7,7 +7,9 @@ search finds complete segmentations in order of their score, the best one first.
 
 The lattice falls apart wherever no piece holds two neighbouring bytes. These stretches
 are segmented once each, and the n best ways of a text are put together from theirs: all
-but n - 1 stretches, those with the closest second choice, keep their best way.
+but n - 1 stretches, those with the closest second choice, keep their best way. Short
+stretches are segmented many at a time, with the n best scores up to each place; the search
+is left to long ones, to characters that are no piece, and to ways with equal scores.
 
 Models of the BPE kind order their pieces by rank and have no probabilities. These are
 estimated from the texts: the model's own encoder splits all words, and a piece's share of
@@ -30,6 +32,7 @@ from collections.abc import Iterator
 from math import log
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -42,6 +45,9 @@ CHANGES = "array<struct<at:int,drop:int,ids:array<int>>>"
 WAYS = f"struct<ids:array<int>,score:double,exact:boolean,others:array<struct<score:double,changes:{CHANGES}>>>"
 MICRO = 1_000_000
 REMEMBERED = 300_000  # stretches whose ways a worker keeps
+SHORT = 32  # bytes of a stretch that is segmented together with others
+TOGETHER = 20_000  # stretches segmented at a time
+NO_WAY = -1 << 62
 
 
 class Vocabulary:
@@ -79,6 +85,39 @@ class Vocabulary:
         self.size = np.array([len(t) for t in self.text])
         self.begin = np.cumsum(self.size) - self.size
         self.letters = np.frombuffer(b"".join(self.text), np.uint8)
+        self.plant()
+
+    def plant(self) -> None:
+        """Lay out the beginnings of all pieces as a tree, so that many places are looked up at once.
+
+        A branch is its parent's number * 256 + its byte; of each: the piece that ends there, or -1.
+        """
+        branches, piece = {}, [-1]
+        self.own = np.zeros(len(self.text), np.int64)
+        for text, step in self.steps.items():
+            if step and len(step[0]) == 1:
+                (i,), self.own[i] = step
+                node = 0
+                for byte in text.encode():
+                    node = branches.setdefault(node * 256 + byte, len(branches) + 1)
+                    if node == len(piece):
+                        piece.append(-1)
+                piece[node] = i
+        self.branches, self.piece = pd.Index(np.fromiter(branches, np.int64, len(branches))), np.array(piece)
+
+    def fitting(self, data: np.ndarray, until: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where pieces fit into the data, and which; a piece that starts at i ends at until[i] or before."""
+        start, node, size = np.arange(len(data)), np.zeros(len(data), np.int64), 0
+        starts, pieces = [start[:0]], [start[:0]]
+        while len(start):
+            node = self.branches.get_indexer(node * 256 + data[start + size]) + 1
+            size += 1
+            piece = self.piece[node]
+            starts.append(start[piece >= 0])
+            pieces.append(piece[piece >= 0])
+            on = (node > 0) & (start + size < until[start])
+            start, node = start[on], node[on]
+        return np.concatenate(starts), np.concatenate(pieces)
 
     def decode(self, ids: np.ndarray) -> np.ndarray:
         """The UTF-8 bytes of the pieces."""
@@ -142,6 +181,78 @@ def best_ways(vocabulary: Vocabulary, text: str, n: int) -> list[tuple[int, tupl
     return ways
 
 
+def ranges(begin: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """The numbers begin[i], begin[i] + 1, ... of each i, count[i] of them, one after the other."""
+    ends = np.cumsum(count)
+    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(begin - (ends - count), count)
+
+
+def best_ways_together(vocabulary: Vocabulary, texts: list[bytes], n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The n best segmentations of many short texts, as best_ways gives them.
+
+    Returns which texts are left to best_ways, and of the others' ways, n a text: the scores
+    (NO_WAY where there are fewer), how many ids each has, and all ids. One more way than
+    wanted is followed, to see whether the last one has an equal.
+    """
+    size = np.fromiter(map(len, texts), np.int64, len(texts))
+    data = np.frombuffer(b"".join(texts), np.uint8)
+    end = np.cumsum(size)
+    text_of = np.repeat(np.arange(len(texts)), size)
+    start, piece = vocabulary.fitting(data, end[text_of])
+    length = vocabulary.size[piece]
+
+    # A character that is no piece has other ids than one.
+    letter = np.where(data < 0x80, 1, np.where(data < 0xE0, 2, np.where(data < 0xF0, 3, 4)))
+    known = (data & 0xC0) == 0x80
+    known[start[length == letter[start]]] = True
+    left = np.bincount(text_of[~known], minlength=len(texts)) > 0
+
+    # best[r, place]: the score of the r-th best way up to there, then its last piece and the rank of the way before it.
+    follow = n + 1
+    rank_bits = follow.bit_length()
+    bits = rank_bits + len(vocabulary.text).bit_length()
+    begin = end - size + np.arange(len(texts))  # each text has one place more than bytes
+    best = np.full((follow, len(data) + len(texts)), NO_WAY)
+    best[0, begin] = 0
+    offset = start - (end - size)[text_of[start]]
+    group = offset * (int(length.max(initial=0)) + 1) + length  # no two of a group end at the same place
+    order = np.argsort(group.astype(np.int32), kind="stable")
+    cuts = np.flatnonzero(np.diff(group[order])) + 1
+    source = (start + text_of[start])[order]
+    target, own, last = source + length[order], vocabulary.own[piece[order]] << bits, piece[order] << rank_bits
+    for a, b in zip([0, *cuts.tolist()], [*cuts.tolist(), len(order)]):
+        so_far, reached = best[:, source[a:b]], best[:, target[a:b]]
+        for rank in range(follow):
+            way = (so_far[rank] >> bits << bits) + own[a:b] + (last[a:b] + rank)
+            for r in range(rank, follow):
+                better = np.maximum(reached[r], way)
+                way = np.minimum(reached[r], way)
+                reached[r] = better
+        best[:, target[a:b]] = reached
+
+    final = best[:, begin + size] >> bits
+    final[final < NO_WAY >> bits + 1] = NO_WAY
+    left |= ((final[1:] == final[:-1]) & (final[1:] > NO_WAY)).any(axis=0)
+    scores = final[:n, ~left].T.ravel()
+    place, stop = np.repeat((begin + size)[~left], n), np.repeat(begin[~left], n)
+    rank = np.tile(np.arange(n), len(place) // n)
+    place = np.where(scores > NO_WAY, place, stop)
+    count, backward, walking = np.zeros(len(place), np.int64), [], np.flatnonzero(place > stop)
+    while len(walking):
+        way = best[rank[walking], place[walking]]
+        ids = (way & (1 << bits) - 1) >> rank_bits
+        backward.append((walking, ids))
+        count[walking] += 1
+        rank[walking] = way & (1 << rank_bits) - 1
+        place[walking] -= vocabulary.size[ids]
+        walking = walking[place[walking] > stop[walking]]
+    ends = np.cumsum(count)
+    out = np.zeros(ends[-1] if len(ends) else 0, np.int32)
+    for step, (ways, ids) in enumerate(backward, 1):
+        out[ends[ways] - step] = ids
+    return left, scores, count, out
+
+
 class Stretches(Words):
     """Texts, each led by a space, cut where no piece reaches across."""
 
@@ -163,21 +274,47 @@ class Segmenter(PerWord):
 
     def __init__(self, vocabulary: Vocabulary, n: int):
         self.vocabulary, self.n = vocabulary, n
-        super().__init__(self.segment, most=REMEMBERED)
+        super().__init__(None, most=REMEMBERED)
 
     def forget(self) -> None:
         super().forget()
-        self.scores, self.gaps, self.others = array("q"), array("d"), []
-
-    def segment(self, stretches: list[bytes]) -> list[tuple[int, ...]]:
-        out = []
-        for stretch in stretches:
-            (score, ids), *others = best_ways(self.vocabulary, stretch.decode(), self.n)
-            out.append((len(self.scores), *ids))
-            self.scores.append(score)
-            self.gaps.append(score - others[0][0] if others else np.inf)
-            self.others.append([(score - s, i) for s, i in others])
-        return out
+        self.scores, self.gaps = array("q"), array("d")
+        # Of the other ways, n - 1 a stretch: what they lose to the best one (-1: no such way), their ids, where these end.
+        self.losses, self.ids, self.ends = array("q"), array("i"), array("q", [0])
+
+    def numbers(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        parts = [self.segment(words[i:i + TOGETHER]) for i in range(0, len(words), TOGETHER)]
+        return np.concatenate([flat for flat, _ in parts]), np.concatenate([count for _, count in parts])
+
+    def segment(self, stretches: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        n = self.n
+        left = np.fromiter((len(s) > SHORT for s in stretches), bool, len(stretches))
+        short = np.flatnonzero(~left)
+        more, scores, count, ids = best_ways_together(self.vocabulary, [stretches[i] for i in short], n)
+        left[short[more]] = True
+        alone = [best_ways(self.vocabulary, stretches[i].decode(), n) for i in np.flatnonzero(left)]
+        alone = [way for ways in alone for way in ways + [(NO_WAY, ())] * (n - len(ways))]
+        order = np.argsort(np.concatenate([np.flatnonzero(~left), np.flatnonzero(left)]))
+        scores = np.concatenate([scores, np.array([s for s, _ in alone], np.int64)]).reshape(-1, n)[order]
+        count = np.concatenate([count, np.array([len(i) for _, i in alone], np.int64)])
+        ids = np.concatenate([ids, np.array([i for _, way in alone for i in way], np.int32)])
+        begin = (np.cumsum(count) - count).reshape(-1, n)[order]
+        count = count.reshape(-1, n)[order]
+
+        losses = np.where(scores[:, 1:] > NO_WAY, scores[:, :1] - scores[:, 1:], -1)
+        first = len(self.scores)
+        self.scores.frombytes(scores[:, 0].tobytes())
+        self.gaps.frombytes((np.where(losses[:, 0] < 0, np.inf, losses[:, 0]) if n > 1 else np.full(len(order), np.inf)).tobytes())
+        self.losses.frombytes(losses.tobytes())
+        self.ends.frombytes((self.ends[-1] + np.cumsum(count[:, 1:])).tobytes())
+        self.ids.frombytes(ids[ranges(begin[:, 1:].ravel(), count[:, 1:].ravel())].tobytes())
+        best = ids[ranges(begin[:, 0], count[:, 0])]
+        return np.insert(best, np.cumsum(count[:, 0]) - count[:, 0], np.arange(first, first + len(order))), count[:, 0] + 1
+
+    def others(self, number: int) -> list[tuple[int, list[int]]]:
+        """The other ways of a stretch: what each loses to the best one, and its ids."""
+        ways = range(number * (self.n - 1), (number + 1) * (self.n - 1))
+        return [(self.losses[w], self.ids[self.ends[w]:self.ends[w + 1]].tolist()) for w in ways if self.losses[w] >= 0]
 
     def alternatives(self, numbers: np.ndarray, gaps: np.ndarray, count: np.ndarray, total: int) -> list[dict]:
         """The other best ways of a text whose stretches have these numbers, gaps and piece counts."""
@@ -186,7 +323,7 @@ class Segmenter(PerWord):
             close = close[np.argpartition(gaps[close], self.n - 2)[:self.n - 1]] if self.n > 1 else close[:0]
         sums = [(0, ())]
         for place in sorted(close.tolist()):
-            choices = [(loss, (place, ids)) for loss, ids in self.others[numbers[place]]]
+            choices = [(loss, (place, ids)) for loss, ids in self.others(int(numbers[place]))]
             sums += [(loss + more, (*chosen, change)) for loss, chosen in sums for more, change in choices]
             sums = sorted(sums, key=lambda s: s[0])[:self.n]
         before = lambda place: int(count[:place].sum())
@@ -206,7 +343,7 @@ def piece_uses(docs: DataFrame, text: str, model: bytes) -> np.ndarray:
         import sentencepiece
 
         own = sentencepiece.SentencePieceProcessor(model_proto=model)
-        return PerWord(lambda words: own.encode([w.decode() for w in words], num_threads=1))
+        return PerWord(lambda words: own.encode([w.decode() for w in words], num_threads=1), most=REMEMBERED)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         per_word, uses = kept_in_worker(worker_slot(model), learner, "uses"), np.zeros(1, np.int64)

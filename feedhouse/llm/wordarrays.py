@@ -146,15 +146,20 @@ class PerWord:
         self.place: dict[int, int] = {}
         self.flat, self.first, self.used = np.zeros(1 << 16, np.int32), np.zeros(1 << 16, np.int64), 0
 
-    def _learn(self, hashes: list[int], words: list[bytes]) -> None:
+    def numbers(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The numbers of new words, one after the other, and how many each word has."""
         learned = self.compute(words)
-        count = np.fromiter(map(len, learned), np.int64, len(hashes))
+        count = np.fromiter(map(len, learned), np.int64, len(words))
+        return np.fromiter(chain.from_iterable(learned), np.int32, count.sum()), count
+
+    def _learn(self, hashes: list[int], words: list[bytes]) -> None:
+        flat, count = self.numbers(words)
         k, ends = len(self.place), self.used + np.cumsum(count)
         while k + len(hashes) >= len(self.first):
             self.first = np.concatenate([self.first, np.zeros_like(self.first)])
         while ends[-1] > len(self.flat):
             self.flat = np.concatenate([self.flat, np.zeros_like(self.flat)])
-        self.flat[self.used:ends[-1]] = np.fromiter(chain.from_iterable(learned), np.int32, ends[-1] - self.used)
+        self.flat[self.used:ends[-1]] = flat
         self.first[k + 1:k + 1 + len(hashes)], self.used = ends, int(ends[-1])
         self.place.update(zip(hashes, range(k, k + len(hashes)), strict=True))
 
