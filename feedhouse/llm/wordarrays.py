@@ -17,7 +17,8 @@ import pyarrow as pa
 
 from feedhouse.shipping import ship_by_value
 
-BLOCK_BYTES = 2 << 20
+# Each byte of a block takes up to a few hundred in the arrays made from it.
+BLOCK_BYTES = 1 << 19
 
 _BASE = 0x9E3779B97F4A7C15
 _SPACE = np.zeros(256, bool)
