@@ -22,6 +22,7 @@ that comes first in code-point order; an empty table gives no rows.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +38,7 @@ from feedhouse.shipping import ship_by_value
 ASCII_LETTERS = byte_set((0x41, 0x5A), (0x61, 0x7A))
 LATIN = 0xC3  # first of the two bytes of U+00C0 to U+00FF, and of no other character
 PASSING = 5000  # words for which one task keeps a node's edges
+BLOCK_BYTES = 1 << 20  # of text taken at once; the arrays made from it are many times its size
 
 
 def letters(data: np.ndarray) -> np.ndarray:
@@ -46,20 +48,22 @@ def letters(data: np.ndarray) -> np.ndarray:
     return inside
 
 
+def runs_counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The runs of letters in each block of texts, A-Z lower-cased, and how often they occur there: word, n."""
+    for batch in batches:
+        for part in blocks(batch, "text", BLOCK_BYTES):
+            data, at = text_bytes(part.column("text"))
+            inside = letters(data)
+            start, end, _ = runs_of(inside, at)
+            offsets = np.concatenate([[0], np.cumsum(end - start)])
+            words = pa.Array.from_buffers(pa.large_string(), len(start), [None, pa.py_buffer(offsets), pa.py_buffer(_LOWER[data[inside]])])
+            found = words.value_counts()
+            yield pa.RecordBatch.from_arrays([found.field("values").cast(pa.string()), found.field("counts")], ["word", "n"])
+
+
 def word_counts(docs: DataFrame, text: str = "text") -> DataFrame:
     """How often each run of letters occurs, A-Z lower-cased: word, n."""
-    def count(batches):
-        for batch in batches:
-            for part in blocks(batch, "text", 16 << 20):
-                data, at = text_bytes(part.column("text"))
-                inside = letters(data)
-                start, end, _ = runs_of(inside, at)
-                offsets = np.concatenate([[0], np.cumsum(end - start)])
-                words = pa.Array.from_buffers(pa.large_string(), len(start), [None, pa.py_buffer(offsets), pa.py_buffer(_LOWER[data[inside]])])
-                found = words.value_counts()
-                yield pa.RecordBatch.from_arrays([found.field("values").cast(pa.string()), found.field("counts")], ["word", "n"])
-
-    counted = docs.select(F.col(text).alias("text")).mapInArrow(count, "word string, n long")
+    counted = docs.select(F.col(text).alias("text")).mapInArrow(runs_counted, "word string, n long")
     return counted.groupBy("word").agg(F.sum("n").alias("n"))
 
 

@@ -2,8 +2,10 @@
 
 import random
 import re
+import tracemalloc
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from feedhouse.llm import spellings
@@ -75,3 +77,14 @@ def test_texts_and_empty_table(spark):
     got = {r.word: (r.form, r.n_near) for r in spellings.spelling_variants(docs).collect()}
     assert got == {"letters": (None, 1), "lettres": (None, 0), "lettets": ("letters", 1)}
     assert spellings.spelling_variants(docs.limit(0)).count() == 0
+
+
+def test_arrays_made_from_a_batch_of_texts_stay_small():
+    texts = pa.record_batch([pa.array([f"word{'abcdefgh'[i % 8]} Some words of text " * 200 for i in range(4000)])], ["text"])
+    assert texts.nbytes > 16 << 20
+    tracemalloc.start()
+    words = sum(pa.compute.sum(found.column("n")).as_py() for found in spellings.runs_counted([texts]))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert words == 4000 * 200 * 5
+    assert peak < 30 << 20
