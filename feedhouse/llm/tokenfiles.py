@@ -12,8 +12,9 @@ and names those of the attempts that counted. A task that runs again leaves at w
 file that nothing refers to.
 
 With tokenizers that drop white space and never join words across it, texts are encoded
-word by word, and equal words once. That gives the ids of the whole text. All other
-tokenizers get whole texts.
+word by word, and equal words once. That gives the ids of the whole text. New words go to
+the tokenizer many at a time, as one text with a mark between them. All other tokenizers get
+whole texts.
 
 Defined cases: a null text is empty and has only the end id; null keys come first; repeated
 rows are written as often as they occur; an empty table gives no files.
@@ -40,6 +41,8 @@ from feedhouse.shipping import ship_by_value
 MAGIC = b"ids+ef01"
 SAMPLE = 256
 REMEMBERED = 1_500_000  # words whose ids a worker keeps, about 300 MB
+TOGETHER = 1000  # new words encoded as one text
+MARK = "\x01"  # stands between them
 HEAD = "<QQB"  # numbers, bytes of the unary part, low bits
 TAIL = "<QQQqQB8s"  # ids, documents, bytes of the list of ends, least key, null keys, bytes per id, magic
 
@@ -121,6 +124,30 @@ def drops_space(encode) -> bool:
     return encode([text])[0] == [i for ids in encode(text.split()) for i in ids]
 
 
+class WordIds(PerWord):
+    """The ids of each word, for tokenizers that drop white space.
+
+    Where the mark's id turns up among those of the words, they are encoded one by one.
+    """
+
+    def __init__(self, encode):
+        super().__init__(lambda words: encode([w.decode() for w in words]), most=REMEMBERED)
+        self.encode, mark = encode, encode([MARK])[0]
+        self.mark = mark[0] if len(mark) == 1 else -1
+
+    def numbers(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        parts = [words[i:i + TOGETHER] for i in range(0, len(words), TOGETHER)]
+        texts = [f" {MARK} ".encode().join(part).decode() for part in parts]
+        found = [self._parted(part, np.array(ids, np.int32)) for part, ids in zip(parts, self.encode(texts), strict=True)]
+        return np.concatenate([ids for ids, _ in found]), np.concatenate([count for _, count in found])
+
+    def _parted(self, words: list[bytes], ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        marks = np.flatnonzero(ids == self.mark)
+        if len(marks) != len(words) - 1:
+            return super().numbers(words)
+        return np.delete(ids, marks), np.diff(marks, prepend=-1, append=len(ids)) - 1
+
+
 def text_encoder(tokenizer: str, end_id: int):
     """A function from texts to ids with end_id after each text, and the number of ids of each text."""
     def learner():
@@ -129,7 +156,7 @@ def text_encoder(tokenizer: str, end_id: int):
 
         model = Tokenizer.from_str(tokenizer)
         listed = lambda texts: [e.ids for e in model.encode_batch_fast(texts, add_special_tokens=False)]
-        return listed, PerWord(lambda words: listed([w.decode() for w in words]), most=REMEMBERED) if drops_space(listed) else None
+        return listed, WordIds(listed) if drops_space(listed) else None
 
     whole, per_word = kept_in_worker(f"words_{zlib.crc32(tokenizer.encode()):x}", learner)
 
