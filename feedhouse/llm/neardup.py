@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from feedhouse.llm.frames import settled, spare
 from feedhouse.llm.wordarrays import Words, blocks, mix, runs_hash
-from feedhouse.operators.graph import connected_components
+from feedhouse.operators.graph import smallest_linked
 from feedhouse.shipping import ship_by_value
 
 BANDS, BAND = 52, 6
@@ -140,6 +140,16 @@ def _remaining_links(members: DataFrame, sets: DataFrame, percent: int) -> DataF
     return _verified(pairs, sets, percent).unionByName(large)
 
 
+def _joined(labels: DataFrame, links: DataFrame) -> DataFrame:
+    """The labels (node, component) once links have made one component of those that they connect.
+
+    Only components and new links are followed, not all nodes and links again.
+    """
+    ends = links.join(labels.toDF("a", "ca"), "a").join(labels.toDF("b", "cb"), "b").select(F.col("ca").alias("a"), F.col("cb").alias("b"))
+    return (labels.join(smallest_linked(ends).toDF("component", "smallest"), "component", "left")
+            .select("node", F.coalesce("smallest", "component").alias("component")))
+
+
 def near_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = 5, percent: int = 80,
                 rounds: int = 2) -> DataFrame:
     """One row per row of docs: key, n_shingles, text_digest (md5, null for null), group and group_key.
@@ -155,19 +165,18 @@ def near_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", words:
     every = nodes.select("node", F.explode("bands").alias("bucket"))
     shared = every.groupBy("bucket").agg(F.count("*").alias("many")).filter("many > 1").select("bucket")
     buckets = settled(every.join(shared, "bucket"), "neardup")
-    wanted = buckets.select("node").distinct().join(nodes.select("node", "text_digest"), "node")
+    wanted = settled(buckets.select("node").distinct().join(nodes.select("node", "text_digest"), "node"), "neardup")
     texts = docs.select(F.unhex(F.md5(text)).alias("text_digest"), F.col(text).alias("body")).dropDuplicates(["text_digest"])
     sets = settled(wanted.join(texts, "text_digest").select("node", set_maker(words)("body").alias("shingles"))
                    .withColumn("n", F.size("shingles")), "neardup")
 
     labels = wanted.select("node", F.col("node").alias("component"))
-    links = None
     for last in [False] * rounds + [True]:
         members = _unsettled(buckets, labels)
         found = _remaining_links(members, sets, percent) if last else _verified(_central_pairs(members), sets, percent)
         found = settled(found, "neardup")
-        links = found if links is None else links.unionByName(found)
-        labels = settled(connected_components(wanted, links), "neardup")
+        if not found.isEmpty():
+            labels = settled(_joined(labels, found), "neardup")
 
     named = nodes.join(labels, "node", "left").select("digest", "least", F.coalesce("component", "node").alias("group"))
     least = named.groupBy("group").agg(F.min("least").alias("group_key"))

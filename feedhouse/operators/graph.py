@@ -43,10 +43,26 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return _norm(out)
 
 
-def _signature(edges: DataFrame):
-    row = edges.agg(F.count(F.lit(1)).alias("n"),
-                    F.sum(F.xxhash64("a", "b").cast("decimal(38,0)")).alias("s")).first()
-    return row["n"], row["s"]
+def _all_stars(edges: DataFrame) -> bool:
+    """Whether every edge's greater end has no other edge, so that the smaller end names its component."""
+    ends = (edges.select(F.col("a").alias("u"), F.lit(False).alias("greater"))
+            .unionByName(edges.select(F.col("b").alias("u"), F.lit(True).alias("greater"))))
+    return (ends.groupBy("u").agg(F.count(F.lit(1)).alias("n"), F.max("greater").alias("greater"))
+            .filter("greater and n > 1").isEmpty())
+
+
+def smallest_linked(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+    """(node, component) of each node that edges link, directly or not, to a smaller one; component is the smallest.
+
+    ``edges`` has columns ``a`` and ``b`` of the same type.
+    """
+    shared_dir(edges.sparkSession)
+    current = _norm(edges).checkpoint()
+    for _ in range(max_rounds):
+        if _all_stars(current):
+            return current.select(F.col("b").alias("node"), F.col("a").alias("component"))
+        current = _small_star(_large_star(current)).checkpoint()
+    raise RuntimeError("connected components did not converge")
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
@@ -55,19 +71,6 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
     ``nodes`` has a column ``node``; ``edges`` has columns ``a`` and ``b`` of
     the same type. Isolated nodes form their own component.
     """
-    shared_dir(edges.sparkSession)
-    current = _norm(edges).checkpoint()
-    sig = _signature(current)
-    for _ in range(max_rounds):
-        nxt = _small_star(_large_star(current)).checkpoint()
-        new_sig = _signature(nxt)
-        current = nxt
-        if new_sig == sig:
-            break
-        sig = new_sig
-    else:
-        raise RuntimeError("connected components did not converge")
-    labels = _sym(current).groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("component"))
     return (nodes.select("node").distinct()
-            .join(labels.select(F.col("u").alias("node"), "component"), "node", "left")
+            .join(smallest_linked(edges, max_rounds), "node", "left")
             .select("node", F.coalesce("component", "node").alias("component")))
