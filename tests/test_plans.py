@@ -90,7 +90,7 @@ def test_more_lines_make_more_partitions_not_larger_ones(spark, data_dir, monkey
     assert re.search(rf"hashpartitioning\(fetch_id#\d+L, line_no#\d+L, {-(-lines // 100)}\), REPARTITION_BY_NUM", plan)
 
 
-@pytest.mark.parametrize("job", ["drop_empty_addresses", "lowercase_addresses"])
+@pytest.mark.parametrize("job", ["drop_empty_addresses", "lowercase_addresses", "scan_preamble_csv"])
 def test_lines_are_dealt_out_without_sorting_them_in_memory(spark, data_dir, monkeypatch, job):
     monkeypatch.setattr(landing, "LINES_AT_ONCE", 1)
     plan = plan_of(getattr(ingest, job)(spark, f"{data_dir}/sf0.001"))
